@@ -14,7 +14,32 @@ from postmood.plans.listings import flat_valid
 from postmood.sources.tables import Tables
 
 VALID_LABELS = ("positive", "neutral", "negative")
-_CODE = {"positive": 1, "neutral": 2, "negative": 3}
+
+# Reference SQL (DuckDB) stating what cleanup and consensus return; tests compare.
+_CLEAN_SQL = """
+WITH v AS (SELECT post_id, annotator_id, annotated_at, lower(trim(label)) AS label FROM annotations
+           WHERE lower(trim(label)) IN ('positive', 'neutral', 'negative')),
+     m AS (SELECT post_id, annotator_id, MAX(annotated_at) AS t FROM v GROUP BY 1, 2),
+     l AS (SELECT v.post_id, v.annotator_id, v.annotated_at, MIN(v.label) AS lo, MAX(v.label) AS hi
+           FROM v JOIN m ON v.post_id = m.post_id AND v.annotator_id = m.annotator_id AND v.annotated_at = m.t
+           GROUP BY 1, 2, 3),
+     clean AS (SELECT post_id, annotator_id, lo AS label, annotated_at FROM l WHERE lo = hi)"""
+
+ANNOTATION_CLEANUP_SQL = _CLEAN_SQL + """
+SELECT post_id, annotator_id, label, annotated_at FROM clean"""
+
+ANNOTATION_CONSENSUS_SQL = _CLEAN_SQL + """,
+     g AS (SELECT post_id, COUNT(*) AS n,
+                  COUNT(*) FILTER (WHERE label = 'positive') AS p,
+                  COUNT(*) FILTER (WHERE label = 'neutral') AS u,
+                  COUNT(*) FILTER (WHERE label = 'negative') AS q
+           FROM clean GROUP BY post_id)
+SELECT post_id, n AS n_annotators,
+       CASE WHEN (p = greatest(p, u, q))::INT + (u = greatest(p, u, q))::INT + (q = greatest(p, u, q))::INT = 1
+            THEN CASE WHEN p = greatest(p, u, q) THEN 'positive'
+                      WHEN u = greatest(p, u, q) THEN 'neutral' ELSE 'negative' END END AS label,
+       ROUND(greatest(p, u, q) / n, 4) AS agreement
+FROM g"""
 
 
 def annotation_cleanup(annotations: DataFrame) -> DataFrame:

@@ -14,18 +14,91 @@ from postmood.functions import columns as fc
 from postmood.operators.ingest import raise_window_limit
 from postmood.sources.tables import Tables
 
-S = F.col("sentiment_score")
-FLAG = F.col("sentiment_score_flag")
+# Reference SQL (DuckDB) stating what some reports return; tests compare.
+_LABEL_COUNTS_SQL = """
+       COUNT(*) FILTER (WHERE sentiment_score_flag = 'Positive') AS n_positive,
+       COUNT(*) FILTER (WHERE sentiment_score_flag = 'Neutral') AS n_neutral,
+       COUNT(*) FILTER (WHERE sentiment_score_flag = 'Negative') AS n_negative"""
+
+SENTIMENT_DISTRIBUTION_SQL = """
+SELECT sentiment_score_flag, COUNT(*) AS n_posts,
+       ROUND(100.0 * COUNT(*) / SUM(COUNT(*)) OVER (), 2) AS pct
+FROM analytics_posts GROUP BY sentiment_score_flag"""
+
+COMMUNITY_SENTIMENT_DISTRIBUTION_SQL = """
+SELECT community, sentiment_score_flag, COUNT(*) AS n_posts,
+       ROUND(100.0 * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY community), 2) AS pct
+FROM analytics_posts GROUP BY community, sentiment_score_flag"""
+
+SENTIMENT_OVER_TIME_SQL = """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS period, community, COUNT(*) AS n_posts,
+       ROUND(AVG(CAST(sentiment_score AS DOUBLE)), 4) AS avg_sentiment,""" + _LABEL_COUNTS_SQL + """
+FROM analytics_posts GROUP BY 1, 2"""
+
+TOP_POSTS_SQL = """
+SELECT sentiment_score_flag, rank, post_id, community, title, score, sentiment_score FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY sentiment_score_flag
+                                    ORDER BY score DESC NULLS LAST, post_id) AS INTEGER) AS rank
+  FROM analytics_posts) WHERE rank <= 10"""
+
+SENTIMENT_HISTOGRAM_SQL = """
+SELECT community, CAST(LEAST(FLOOR(sentiment_score * 10), 9) / 10 AS DECIMAL(3,1)) AS bin_low,
+       COUNT(*) AS n_posts
+FROM analytics_posts WHERE sentiment_score IS NOT NULL GROUP BY 1, 2"""
+
+SENTIMENT_BY_HOUR_OF_WEEK_SQL = """
+WITH a AS (SELECT created_at AT TIME ZONE 'UTC' AS t, sentiment_score, sentiment_score_flag
+           FROM analytics_posts WHERE created_at IS NOT NULL)
+SELECT CAST(isodow(t) AS INTEGER) AS weekday, CAST(hour(t) AS INTEGER) AS hour, COUNT(*) AS n_posts,
+       ROUND(AVG(CAST(sentiment_score AS DOUBLE)), 4) AS avg_sentiment,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE sentiment_score_flag = 'Negative') / COUNT(*), 2) AS pct_negative
+FROM a GROUP BY 1, 2"""
+
+COMMUNITY_SUMMARY_SQL = """
+SELECT community, COUNT(*) AS n_posts, ROUND(AVG(CAST(sentiment_score AS DOUBLE)), 4) AS avg_sentiment,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE sentiment_score_flag = 'Positive') / COUNT(*), 2) AS pct_positive,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE sentiment_score_flag = 'Neutral') / COUNT(*), 2) AS pct_neutral,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE sentiment_score_flag = 'Negative') / COUNT(*), 2) AS pct_negative,
+       ROUND(AVG(CAST(score AS DOUBLE)), 2) AS avg_votes,
+       MIN(created_at) AS first_post_at, MAX(created_at) AS last_post_at
+FROM analytics_posts GROUP BY community"""
+
+FLAG_CONSISTENCY_CHECK_SQL = """
+SELECT post_id, sentiment_score, sentiment_score_flag FROM analytics_posts
+WHERE (sentiment_score_flag = 'Positive' AND sentiment_score < 0.50)
+   OR (sentiment_score_flag = 'Negative' AND sentiment_score > -0.50)
+   OR (sentiment_score_flag = 'Neutral' AND abs(sentiment_score) > 0.50)
+   OR sentiment_score_flag IS NULL OR sentiment_score_flag NOT IN ('Positive', 'Neutral', 'Negative')"""
+
+POST_ENGAGEMENT_BY_SENTIMENT_SQL = """
+SELECT a.community, a.sentiment_score_flag, COUNT(*) AS n_posts,
+       ROUND(AVG(CAST(a.score AS DOUBLE)), 2) AS avg_votes,
+       ROUND(AVG(CAST(r.num_comments AS DOUBLE)), 2) AS avg_comments
+FROM analytics_posts a JOIN raw_posts r ON r.id = a.post_id GROUP BY 1, 2"""
+
+AUTHOR_SENTIMENT_PROFILE_SQL = """
+SELECT r.author, COUNT(*) AS n_posts, COUNT(DISTINCT a.community) AS n_communities,
+       ROUND(AVG(CAST(a.sentiment_score AS DOUBLE)), 4) AS avg_sentiment,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE a.sentiment_score_flag = 'Negative') / COUNT(*), 2) AS pct_negative
+FROM analytics_posts a JOIN raw_posts r ON r.id = a.post_id
+WHERE r.author IS NOT NULL GROUP BY r.author HAVING COUNT(*) >= 5"""
+
+def _score():
+    return F.col("sentiment_score")
+
+
+def _flag():
+    return F.col("sentiment_score_flag")
 
 
 def _label_counts():
-    return [fc.count_if(FLAG == F.lit(fc.POSITIVE)).alias("n_positive"),
-            fc.count_if(FLAG == F.lit(fc.NEUTRAL)).alias("n_neutral"),
-            fc.count_if(FLAG == F.lit(fc.NEGATIVE)).alias("n_negative")]
+    return [fc.count_if(_flag() == F.lit(fc.POSITIVE)).alias("n_positive"),
+            fc.count_if(_flag() == F.lit(fc.NEUTRAL)).alias("n_neutral"),
+            fc.count_if(_flag() == F.lit(fc.NEGATIVE)).alias("n_negative")]
 
 
-def _avg4(c=S):
-    return F.round(F.avg(c.cast("double")), 4)
+def _avg4():
+    return F.round(F.avg(_score().cast("double")), 4)
 
 
 def sentiment_distribution(analytics: DataFrame) -> DataFrame:
@@ -68,7 +141,7 @@ def community_sentiment_distribution(analytics: DataFrame) -> DataFrame:
 def _weekly(analytics: DataFrame) -> DataFrame:
     return (analytics.where(F.col("created_at").isNotNull())
             .groupBy("community", fc.iso_week_monday("created_at").alias("week"))
-            .agg(F.count(F.lit(1)).alias("n_posts"), F.avg(S.cast("double")).alias("avg_raw")))
+            .agg(F.count(F.lit(1)).alias("n_posts"), F.avg(_score().cast("double")).alias("avg_raw")))
 
 
 def weekly_sentiment_change(analytics: DataFrame) -> DataFrame:
@@ -95,7 +168,7 @@ def rolling_sentiment_7d(analytics: DataFrame) -> DataFrame:
     """
     daily = (analytics.where(F.col("created_at").isNotNull())
              .groupBy("community", fc.utc_date("created_at").alias("day"))
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(S).alias("s"), F.count(S).alias("n_s")))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(_score()).alias("s"), F.count(_score()).alias("n_s")))
     dnum = F.unix_date("day")
     w = Window.partitionBy("community").orderBy(dnum).rangeBetween(-6, 0)
     return daily.select(
@@ -121,11 +194,11 @@ def extreme_posts_daily(analytics: DataFrame) -> DataFrame:
     a = analytics.where(F.col("created_at").isNotNull())
     # Ordering structs for min_by: best = highest score, then most votes
     # (NULL lowest), then smallest post_id; worst = lowest score, same ties.
-    best = F.min_by(F.struct(F.col("post_id").alias("id"), S.alias("s")),
-                    F.struct((-S).alias("a"), F.col("score").isNull().alias("b"), (-F.col("score")).alias("c"),
+    best = F.min_by(F.struct(F.col("post_id").alias("id"), _score().alias("s")),
+                    F.struct((-_score()).alias("a"), F.col("score").isNull().alias("b"), (-F.col("score")).alias("c"),
                              F.col("post_id").alias("d")))
-    worst = F.min_by(F.struct(F.col("post_id").alias("id"), S.alias("s")),
-                     F.struct(S.alias("a"), F.col("score").isNull().alias("b"), (-F.col("score")).alias("c"),
+    worst = F.min_by(F.struct(F.col("post_id").alias("id"), _score().alias("s")),
+                     F.struct(_score().alias("a"), F.col("score").isNull().alias("b"), (-F.col("score")).alias("c"),
                               F.col("post_id").alias("d")))
     g = a.groupBy("community", fc.utc_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_posts"), best.alias("best"), worst.alias("worst"))
@@ -136,8 +209,8 @@ def extreme_posts_daily(analytics: DataFrame) -> DataFrame:
 
 def sentiment_histogram(analytics: DataFrame) -> DataFrame:
     """Posts per community in score bins of 0.1 from -1.0 to 0.9 (1.00 joins 0.9)."""
-    low = F.least(F.floor(S * 10), F.lit(9)) / F.lit(10)
-    return analytics.where(S.isNotNull()).groupBy("community", low.cast("decimal(3,1)").alias("bin_low")).agg(
+    low = F.least(F.floor(_score() * 10), F.lit(9)) / F.lit(10)
+    return analytics.where(_score().isNotNull()).groupBy("community", low.cast("decimal(3,1)").alias("bin_low")).agg(
         F.count(F.lit(1)).alias("n_posts"))
 
 
@@ -147,7 +220,7 @@ def sentiment_by_hour_of_week(analytics: DataFrame) -> DataFrame:
     weekday = ((F.dayofweek("created_at") + 5) % 7 + 1).cast("int")
     g = a.groupBy(weekday.alias("weekday"), F.hour("created_at").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_posts"), _avg4().alias("avg_sentiment"),
-        fc.count_if(FLAG == F.lit(fc.NEGATIVE)).alias("n_neg"))
+        fc.count_if(_flag() == F.lit(fc.NEGATIVE)).alias("n_neg"))
     return g.select("weekday", "hour", "n_posts", "avg_sentiment",
                     fc.pct(F.col("n_neg"), F.col("n_posts")).alias("pct_negative"))
 
@@ -166,7 +239,7 @@ def author_sentiment_profile(analytics: DataFrame, raw: DataFrame, min_posts: in
     j = analytics.join(raw.select(F.col("id").alias("post_id"), "author"), "post_id", "inner")
     g = j.where(F.col("author").isNotNull()).groupBy("author").agg(
         F.count(F.lit(1)).alias("n_posts"), F.countDistinct("community").alias("n_communities"),
-        _avg4().alias("avg_sentiment"), fc.count_if(FLAG == F.lit(fc.NEGATIVE)).alias("n_neg"))
+        _avg4().alias("avg_sentiment"), fc.count_if(_flag() == F.lit(fc.NEGATIVE)).alias("n_neg"))
     return g.where(F.col("n_posts") >= min_posts).select(
         "author", "n_posts", "n_communities", "avg_sentiment",
         fc.pct(F.col("n_neg"), F.col("n_posts")).alias("pct_negative"))
@@ -174,8 +247,8 @@ def author_sentiment_profile(analytics: DataFrame, raw: DataFrame, min_posts: in
 
 def engagement_correlation(analytics: DataFrame, min_posts: int = 30) -> DataFrame:
     """Pearson correlation of stored score and votes per community."""
-    a = analytics.where(F.col("score").isNotNull() & S.isNotNull()).select(
-        "community", S.cast("double").alias("x"), F.col("score").cast("double").alias("y"))
+    a = analytics.where(F.col("score").isNotNull() & _score().isNotNull()).select(
+        "community", _score().cast("double").alias("x"), F.col("score").cast("double").alias("y"))
     g = a.groupBy("community").agg(
         F.count(F.lit(1)).alias("n_posts"), F.covar_pop("x", "y").alias("cov"),
         F.stddev_pop("x").alias("sd_x"), F.stddev_pop("y").alias("sd_y"))
@@ -201,7 +274,7 @@ def community_summary(analytics: DataFrame) -> DataFrame:
 
 def negative_spike_days(analytics: DataFrame, min_posts: int = 20) -> DataFrame:
     """Days on which a community's negative share was at least twice its overall share."""
-    a = analytics.withColumn("neg", (FLAG == F.lit(fc.NEGATIVE)).cast("long"))
+    a = analytics.withColumn("neg", (_flag() == F.lit(fc.NEGATIVE)).cast("long"))
     overall = a.groupBy("community").agg(F.sum("neg").alias("neg_all"), F.count(F.lit(1)).alias("n_all"))
     daily = (a.where(F.col("created_at").isNotNull())
              .groupBy("community", fc.utc_date("created_at").alias("day"))
@@ -219,8 +292,8 @@ def negative_spike_days(analytics: DataFrame, min_posts: int = 20) -> DataFrame:
 def flag_consistency_check(analytics: DataFrame) -> DataFrame:
     """Stored posts whose label contradicts their stored score."""
     half = F.lit(0.5).cast("decimal(5,2)")
-    bad = (((FLAG == fc.POSITIVE) & (S < half)) | ((FLAG == fc.NEGATIVE) & (S > -half))
-           | ((FLAG == fc.NEUTRAL) & (F.abs(S) > half)) | ~FLAG.isin(*fc.LABELS) | FLAG.isNull())
+    bad = (((_flag() == fc.POSITIVE) & (_score() < half)) | ((_flag() == fc.NEGATIVE) & (_score() > -half))
+           | ((_flag() == fc.NEUTRAL) & (F.abs(_score()) > half)) | ~_flag().isin(*fc.LABELS) | _flag().isNull())
     return analytics.where(F.coalesce(bad, F.lit(False))).select("post_id", "sentiment_score",
                                                                   "sentiment_score_flag")
 
@@ -231,9 +304,9 @@ def approx_sentiment_quantiles(analytics: DataFrame, accuracy: int = 10000) -> D
     ``accuracy`` 10000 bounds the rank error by n / 10000, well inside 1%.
     """
     qs = [0.1, 0.25, 0.5, 0.75, 0.9]
-    g = analytics.where(S.isNotNull()).groupBy("community").agg(
+    g = analytics.where(_score().isNotNull()).groupBy("community").agg(
         F.count(F.lit(1)).alias("n_posts"),
-        F.percentile_approx(S.cast("double"), qs, accuracy).alias("q"))
+        F.percentile_approx(_score().cast("double"), qs, accuracy).alias("q"))
     return g.select("community", "n_posts", *[F.col("q")[i].alias(n)
                                               for i, n in enumerate(["p10", "p25", "p50", "p75", "p90"])])
 

@@ -17,6 +17,63 @@ from postmood.sources.tables import Tables
 
 EPOCH_SECOND_ONE = "1970-01-01 00:00:01"
 
+# Reference SQL (DuckDB) stating what some checks return; tests compare.
+PRIMARY_KEY_CHECK_SQL = """
+SELECT id, COUNT(*) AS n_rows FROM listings GROUP BY id HAVING id IS NULL OR COUNT(*) > 1"""
+
+ORPHAN_COMMUNITIES_SQL = """
+WITH f AS (SELECT community, COUNT(*) AS n FROM listings GROUP BY community)
+SELECT f.community, 'unlisted' AS status, f.n AS n_rows
+FROM f LEFT JOIN communities c ON c.community = f.community WHERE c.community IS NULL
+UNION ALL
+SELECT c.community, 'silent' AS status, 0 AS n_rows
+FROM communities c LEFT JOIN f ON f.community = c.community WHERE c.tracked AND f.community IS NULL"""
+
+LISTING_PROFILE_SQL = """
+SELECT batch_id, MIN(community) AS community, MIN(fetched_at) AS fetched_at, COUNT(*) AS n_rows,
+       COUNT(DISTINCT id) AS n_distinct_ids,
+       COUNT(*) FILTER (WHERE id IS NULL) AS n_null_id,
+       COUNT(*) FILTER (WHERE length(id) > 50) AS n_long_id,
+       COUNT(*) FILTER (WHERE created_utc IS NULL) AS n_null_created,
+       COUNT(*) FILTER (WHERE upvote_ratio IS NULL OR upvote_ratio < 0 OR upvote_ratio > 1) AS n_bad_ratio,
+       COUNT(*) FILTER (WHERE author IS NULL OR author.name IS NULL) AS n_no_author
+FROM listings GROUP BY batch_id"""
+
+DUPLICATE_LISTING_ROWS_SQL = """
+WITH d AS (SELECT batch_id, COUNT(*) AS copies FROM listings
+           GROUP BY id, title, author, selftext, url, score, num_comments, upvote_ratio, over_18,
+                    edited, created_utc, community, fetched_at, batch_id, listing_pos)
+SELECT batch_id, CAST(SUM(copies) AS BIGINT) AS n_rows, COUNT(*) AS n_distinct,
+       CAST(SUM(copies) - COUNT(*) AS BIGINT) AS n_repeated, MIN(copies) >= 2 AS fully_replayed
+FROM d GROUP BY batch_id HAVING SUM(copies) > COUNT(*)"""
+
+# First fetched version of each valid post, shared by the SQL below.
+_FIRST_VERSIONS_SQL = """
+WITH f AS (SELECT id, community, selftext, over_18, created_utc, author.name AS author,
+                  date_trunc('second', fetched_at) AS fa, batch_id, listing_pos
+           FROM listings
+           WHERE id IS NOT NULL AND length(id) <= 50 AND COALESCE(length(community), 0) <= 100
+             AND COALESCE(length(author.name), 0) <= 100),
+     k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY fa, batch_id, listing_pos) AS rn FROM f),
+     p AS (SELECT *, to_timestamp(trunc(created_utc)) AS created_at FROM k WHERE rn = 1)"""
+
+DAILY_POST_VOLUME_SQL = _FIRST_VERSIONS_SQL + """
+SELECT community, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(DISTINCT id) AS n_posts,
+       COUNT(*) FILTER (WHERE selftext <> '' AND length(selftext) > 20) AS n_with_body,
+       COUNT(*) FILTER (WHERE over_18) AS n_over_18
+FROM p WHERE created_utc IS NOT NULL GROUP BY 1, 2"""
+
+TOP_AUTHORS_PER_COMMUNITY_SQL = _FIRST_VERSIONS_SQL + """,
+     c AS (SELECT community, author, COUNT(DISTINCT id) AS n_posts FROM p WHERE author IS NOT NULL GROUP BY 1, 2)
+SELECT community, author, n_posts, rank FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY community ORDER BY n_posts DESC, author) AS INTEGER) AS rank
+  FROM c) WHERE rank <= 10"""
+
+LATE_POSTS_REPORT_SQL = _FIRST_VERSIONS_SQL + """
+SELECT id, community, created_at, fa AS first_fetched_at,
+       CAST(FLOOR((epoch(fa) - epoch(created_at)) / 86400) AS INTEGER) AS lag_days
+FROM p WHERE created_utc IS NOT NULL AND epoch(fa) - epoch(created_at) > 7 * 86400"""
+
 
 def flat_valid(listings: DataFrame, keep: tuple[str, ...] = ingest.PROVENANCE) -> DataFrame:
     """Flattened listing rows minus quarantined ones."""

@@ -1,8 +1,32 @@
 """Reference SQL (DuckDB dialect) for queries whose result plain SQL states.
 
-Each entry is the independent statement of what a query returns, over
-the tables registered as views under their names; tests compare the
-Spark query with it.
+The statements live beside each query's code; this module only lists them
+by query name. Each runs over the tables registered as views under their
+names.
 """
 
-ORACLES: dict[str, str] = {}
+from postmood.plans import annotations, dashboard, etl, listings, tables_audit
+
+ORACLES: dict[str, str] = {
+    "sentiment_distribution": dashboard.SENTIMENT_DISTRIBUTION_SQL,
+    "community_sentiment_distribution": dashboard.COMMUNITY_SENTIMENT_DISTRIBUTION_SQL,
+    "sentiment_over_time": dashboard.SENTIMENT_OVER_TIME_SQL,
+    "top_posts": dashboard.TOP_POSTS_SQL,
+    "sentiment_histogram": dashboard.SENTIMENT_HISTOGRAM_SQL,
+    "sentiment_by_hour_of_week": dashboard.SENTIMENT_BY_HOUR_OF_WEEK_SQL,
+    "community_summary": dashboard.COMMUNITY_SUMMARY_SQL,
+    "flag_consistency_check": dashboard.FLAG_CONSISTENCY_CHECK_SQL,
+    "post_engagement_by_sentiment": dashboard.POST_ENGAGEMENT_BY_SENTIMENT_SQL,
+    "author_sentiment_profile": dashboard.AUTHOR_SENTIMENT_PROFILE_SQL,
+    "load_audit": tables_audit.LOAD_AUDIT_SQL,
+    "primary_key_check": listings.PRIMARY_KEY_CHECK_SQL,
+    "orphan_communities": listings.ORPHAN_COMMUNITIES_SQL,
+    "listing_profile": listings.LISTING_PROFILE_SQL,
+    "duplicate_listing_rows": listings.DUPLICATE_LISTING_ROWS_SQL,
+    "daily_post_volume": listings.DAILY_POST_VOLUME_SQL,
+    "top_authors_per_community": listings.TOP_AUTHORS_PER_COMMUNITY_SQL,
+    "late_posts_report": listings.LATE_POSTS_REPORT_SQL,
+    "body_filter": etl.BODY_FILTER_SQL,
+    "annotation_cleanup": annotations.ANNOTATION_CLEANUP_SQL,
+    "annotation_consensus": annotations.ANNOTATION_CONSENSUS_SQL,
+}

@@ -14,6 +14,15 @@ MISSING, ORPHAN, SHOULD_NOT, MISMATCH = ("missing_in_analytics", "orphan_in_anal
                                          "should_not_be_scored", "field_mismatch")
 COPIED = ("title", "text_content", "community", "created_at", "score")
 
+# Reference SQL (DuckDB) stating what the load audit returns; tests compare.
+LOAD_AUDIT_SQL = """
+WITH r AS (SELECT CAST(etl_insert_date AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS n_raw
+           FROM raw_posts GROUP BY 1),
+     a AS (SELECT CAST(etl_insert_date AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS n_analytics
+           FROM analytics_posts GROUP BY 1)
+SELECT COALESCE(r.day, a.day) AS day, COALESCE(n_raw, 0) AS n_raw, COALESCE(n_analytics, 0) AS n_analytics
+FROM r FULL JOIN a ON r.day = a.day"""
+
 
 def raw_analytics_reconciliation(raw: DataFrame, analytics: DataFrame) -> DataFrame:
     """Every (post_id, status) where the two tables disagree."""

@@ -34,16 +34,17 @@ def land_listings(listings: DataFrame, landing_dir: str, fmt: str = "json") -> N
     writer.format(fmt).save(landing_dir)
 
 
-# CSV dialect: header line, fields quoted with '"' and quotes doubled
-# inside, records may span lines. An empty quoted field is '' and an
-# unquoted empty field is NULL.
+# CSV dialect: header line, fields quoted with '"' (doubled inside) where
+# needed, records may span lines, white space kept as it is. An empty text
+# is a quoted empty field; NULL is the token \N, because in a one-column
+# file an empty field would be an empty line, which readers skip.
+NULL_TOKEN = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_TOKEN,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
