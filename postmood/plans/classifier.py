@@ -1,29 +1,31 @@
 """A three-class sentiment classifier trained on human consensus labels.
 
-Features are computed from the body text only: hashed TF-IDF of the
-scorer's tokens plus the lexicon scorer's own signals (score, positive and
-negative valence sums, hit count). A multinomial logistic regression
-(Spark ML, distributed training) learns from posts outside the hold-out.
+The model sees the body text only, through the lexicon scorer's compound
+score, and learns where human annotators put the Positive / Neutral /
+Negative boundaries along it: a multinomial logistic regression (Spark ML,
+distributed training) on posts outside the hold-out. Human labels are
+noisy; on the test tables richer features (hashed TF-IDF of all tokens,
+separate positive and negative valence sums) fitted the training posts
+better and the hold-out posts worse, so the model keeps one feature.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions import columns as fc
-from postmood.functions import text as tx
 from postmood.operators.scoring import Scorer
 from postmood.plans.annotations import VALID_LABELS, labelled_bodies
 from postmood.session import fresh_dir
 from postmood.sources.tables import Tables
 
 HOLD_OUT_LAST_CHARS = "0123456"
-LEXICON_FEATURES = ["lex_score", "pos_sum", "neg_sum", "n_hits"]
+FEATURES = ["lex_score"]
 
 
 def is_hold_out(post_id: str = "post_id"):
@@ -32,28 +34,16 @@ def is_hold_out(post_id: str = "post_id"):
 
 
 def text_features(docs: DataFrame, key: str, text: str, scorer: Scorer) -> DataFrame:
-    """``docs`` plus token array and lexicon-signal columns (key must be unique)."""
-    d = docs.where(F.col(key).isNotNull()).repartition(key)
-    hits = scorer.hits(d.select(key, text), key, text)
-    per = hits.groupBy(key).agg(
-        F.sum(F.when(F.col("valence") > 0, F.col("valence"))).cast("double").alias("pos_sum"),
-        F.sum(F.when(F.col("valence") < 0, F.col("valence"))).cast("double").alias("neg_sum"),
-        F.count(F.lit(1)).cast("double").alias("n_hits"))
-    scored = scorer.score_keyed(d, key, text, out="lex_score", partitioned=True)
-    j = scored.join(per, key, "left")
-    tokens = F.transform(tx.split_tokens(F.col(text)), lambda t: F.lower(tx.strip_punct(t)))
-    return j.select(
-        "*", tokens.alias("tokens")).fillna(0.0, subset=["pos_sum", "neg_sum", "n_hits"]).withColumn(
-        "lex_score", F.coalesce(F.col("lex_score").cast("double"), F.lit(0.0)))
+    """``docs`` plus the feature columns computed from ``text`` (key unique)."""
+    scored = scorer.score_keyed(docs, key, text, out="lex_score")
+    return scored.withColumn("lex_score", F.coalesce(F.col("lex_score").cast("double"), F.lit(0.0)))
 
 
 def _pipeline() -> Pipeline:
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16)
-    idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
-    assemble = VectorAssembler(inputCols=["tfidf", *LEXICON_FEATURES], outputCol="features")
+    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
-                            regParam=0.05, elasticNetParam=0.0, maxIter=200)
-    return Pipeline(stages=[tf, idf, assemble, lr])
+                            regParam=0.1, elasticNetParam=0.0, maxIter=200)
+    return Pipeline(stages=[assemble, lr])
 
 
 def _label_index():
