@@ -18,7 +18,8 @@ WS_CHARS = r"\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F
 WS = f"[{WS_CHARS}]"
 NOT_WS = f"[^{WS_CHARS}]"
 
-# ASCII punctuation: ! " # $ % & ' ( ) * + , - . / : ; < = > ? @ [ \ ] ^ _ ` { | } ~
+# ASCII punctuation, the characters stripped from token ends.
+PUNCT_CHARS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 PUNCT = r"[!-/:-@\[-`{-~]"
 
 # Cased-letter classes: a token is ALL-CAPS when it has an upper-case letter
@@ -48,10 +49,20 @@ def split_tokens(text: str | Column) -> Column:
     return F.when(t == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(t, f"{WS}+"))
 
 
+def raw_tokens(text: str | Column) -> Column:
+    """Split on runs of white space. Only the first element (text starting
+    with white space) and the last (text ending with it) can be empty."""
+    return F.split(col_(text), f"{WS}+")
+
+
+def starts_with_ws(text: str | Column) -> Column:
+    return F.coalesce(col_(text).rlike(f"^{WS}"), F.lit(False))
+
+
 def strip_punct(token: str | Column) -> Column:
     """Strip outer ASCII punctuation unless two or fewer characters remain."""
     tok = col_(token)
-    stripped = F.regexp_replace(tok, f"^{PUNCT}+|{PUNCT}+$", "")
+    stripped = F.btrim(tok, F.lit(PUNCT_CHARS))
     return F.when(F.length(stripped) <= F.lit(2), tok).otherwise(stripped)
 
 

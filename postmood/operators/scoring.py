@@ -84,22 +84,32 @@ def word_table(lexicon: DataFrame, rule_words: DataFrame,
     rw = rule_words.select(
         F.col("token"), kind.alias("kind"),
         F.coalesce(F.col("weight").cast(VALENCE), default_weight.cast(VALENCE)).alias("weight"))
-    return lex.join(rw, "token", "full")
+    # Both inputs are keyed by token; one aggregation over their union
+    # merges them (a single small shuffle instead of a sort-merge join).
+    both = (lex.select("token", "valence", F.lit(None).cast("string").alias("kind"),
+                       F.lit(None).cast(VALENCE).alias("weight"))
+            .unionByName(rw.select("token", F.lit(None).cast(VALENCE).alias("valence"), "kind", "weight")))
+    return both.where(F.col("token").isNotNull()).groupBy("token").agg(
+        F.max("valence").alias("valence"), F.max("kind").alias("kind"), F.max("weight").alias("weight"))
 
 
 def document_tokens(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row per token: key, 1-based position, raw token, stripped token,
     its lower-cased form, whether it is ALL-CAPS, and the document's
     capitals flag (some but not all tokens ALL-CAPS)."""
-    # The whole-text capitals test runs once per document, before the
-    # explode, so exploded rows carry a boolean instead of the text.
+    # The whole-text tests run once per document, before the explode, so
+    # exploded rows carry two booleans instead of the text. A text starting
+    # with white space splits into a leading empty element, which shifts
+    # the positions by one; empty elements are dropped.
     d = docs.select(F.col(key).alias("_key"), tx.has_caps_difference(F.col(text)).alias("caps_diff"),
-                    tx.split_tokens(F.col(text)).alias("_tokens"))
-    d = d.select("_key", "caps_diff", F.posexplode("_tokens").alias("_p", "raw"))
-    d = d.select("_key", "caps_diff", "_p", "raw", tx.strip_punct("raw").alias("token"))
+                    tx.starts_with_ws(F.col(text)).alias("_lead"), tx.raw_tokens(F.col(text)).alias("_tokens"))
+    d = d.select("_key", "caps_diff", "_lead", F.posexplode("_tokens").alias("_p", "raw"))
+    d = d.where(F.col("raw") != F.lit("")).select(
+        "_key", "caps_diff", (F.col("_p") + F.when(F.col("_lead"), 0).otherwise(1)).cast("int").alias("position"),
+        "raw", tx.strip_punct("raw").alias("token"))
     return d.select(
         F.col("_key").alias(key),
-        (F.col("_p") + 1).cast("int").alias("position"),
+        F.col("position"),
         F.col("raw"),
         F.col("token"),
         F.lower("token").alias("lower"),
@@ -190,6 +200,14 @@ def punct_moved(total: Column, text: Column) -> Column:
     return (total != 0) & ((tx.char_count(text, "!") > 0) | (tx.char_count(text, "?") >= 2))
 
 
+def scoring_partitions(spark) -> int:
+    """Partitions for scoring: the configured shuffle parallelism, stated
+    explicitly so adaptive execution keeps it. Tokenizing is CPU-bound: a
+    few megabytes of text become many token rows, and coalescing by bytes
+    would put them on one core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 class Scorer:
     """A sentiment scorer bound to a lexicon and rule words.
 
@@ -225,7 +243,7 @@ class Scorer:
         # Keys are non-NULL by contract; filtering before the repartition
         # keeps both uses of ``d`` identical, so the exchange is reused.
         d = docs.where(F.col(key).isNotNull())
-        d = d if partitioned else d.repartition(key)
+        d = d if partitioned else d.repartition(scoring_partitions(docs.sparkSession), key)
         sums = self.sums(d, key, text).select(key, "raw_sum")
         joined = d.join(sums, key, "left")
         total = F.coalesce(F.col("raw_sum"), _dec("0"))

@@ -20,6 +20,9 @@ BASE_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The JVM's full Unicode case mapping, as fast as ICU's is slow on
+    # hundreds of millions of short tokens.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
