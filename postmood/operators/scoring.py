@@ -200,12 +200,27 @@ def punct_moved(total: Column, text: Column) -> Column:
     return (total != 0) & ((tx.char_count(text, "!") > 0) | (tx.char_count(text, "?") >= 2))
 
 
-def scoring_partitions(spark) -> int:
-    """Partitions for scoring: the configured shuffle parallelism, stated
-    explicitly so adaptive execution keeps it. Tokenizing is CPU-bound: a
-    few megabytes of text become many token rows, and coalescing by bytes
-    would put them on one core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+# Estimated input bytes per scoring task. Size estimates come from
+# compressed file sizes and understate text several times, so this is
+# roughly a quarter megabyte of text: a fraction of a second of tokenizing.
+SCORING_BYTES_PER_TASK = 64 * 1024
+
+
+def scoring_partitions(docs: DataFrame) -> int:
+    """Partitions for scoring ``docs``, from the optimizer's size estimate.
+
+    Tokenizing is CPU-bound: a few megabytes of text become many token rows,
+    and coalescing by shuffled bytes alone would put them on one core. The
+    count follows the estimated input size (no job runs) and is capped by
+    the configured shuffle parallelism, which a cluster sizes for its data.
+    """
+    spark = docs.sparkSession
+    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    try:
+        est = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return cap
+    return int(min(cap, max(1, -(-est // SCORING_BYTES_PER_TASK))))
 
 
 class Scorer:
@@ -243,7 +258,7 @@ class Scorer:
         # Keys are non-NULL by contract; filtering before the repartition
         # keeps both uses of ``d`` identical, so the exchange is reused.
         d = docs.where(F.col(key).isNotNull())
-        d = d if partitioned else d.repartition(scoring_partitions(docs.sparkSession), key)
+        d = d if partitioned else d.repartition(scoring_partitions(docs), key)
         sums = self.sums(d, key, text).select(key, "raw_sum")
         joined = d.join(sums, key, "left")
         total = F.coalesce(F.col("raw_sum"), _dec("0"))

@@ -42,7 +42,7 @@ def text_features(docs: DataFrame, key: str, text: str, scorer: Scorer) -> DataF
 def _pipeline() -> Pipeline:
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
-                            regParam=0.1, elasticNetParam=0.0, maxIter=200)
+                            regParam=0.1, elasticNetParam=0.0, maxIter=50)
     return Pipeline(stages=[assemble, lr])
 
 
