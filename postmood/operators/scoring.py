@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
 from postmood.functions.columns import sentiment_label
-from postmood.operators.sizing import broadcast_if_small
+from postmood.operators.sizing import broadcast_if_bounded
 
 # Exact arithmetic type for valences: every rule constant has at most three
 # decimals and at most ten decimals accumulate, so nothing is ever rounded.
@@ -131,8 +131,9 @@ def hit_valences(docs: DataFrame, key: str, text: str, words: DataFrame,
         toks[key], toks["position"], toks["token"], toks["is_caps"], toks["caps_diff"],
         words["valence"], words["kind"], words["weight"])
 
+    # Both windows share partitioning and ordering, so one sort serves both.
     ordered = Window.partitionBy(key).orderBy("position")
-    whole = Window.partitionBy(key)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lagged = known.select(
         "*",
         F.min(F.when(F.col("kind") == CONTRAST, F.col("position"))).over(whole).alias("contrast_pos"),
@@ -140,30 +141,36 @@ def hit_valences(docs: DataFrame, key: str, text: str, words: DataFrame,
           for n in (1, 2, 3)],
     ).where(F.col("valence").isNotNull())
 
-    # Each rule is its own projection over named columns, so that no step
-    # copies the expression tree of the previous one.
+    # Rule steps are separate projections over named columns, so that no
+    # step copies the expression tree of the previous one; independent
+    # columns share a projection to keep the plan short.
     pos = F.col("position")
-    v = F.col("v")
+    prev = [F.col(f"_prev{n}") for n in (1, 2, 3)]
+    at = {}
+    for d in (1, 2, 3):
+        kind_d = F.coalesce(*[F.when(p["position"] == pos - d, p["kind"]) for p in prev])
+        weight_d = F.coalesce(*[F.when(p["position"] == pos - d, p["weight"]) for p in prev])
+        at[d] = (kind_d, weight_d)
+    flags = []
+    for d in (1, 2, 3):
+        kind_d, weight_d = at[d]
+        flags.append(F.coalesce(kind_d.isin(BOOSTER, DAMPENER) & weight_d.isNotNull(), F.lit(False)).alias(f"_deg{d}"))
+        flags.append(F.coalesce((kind_d == NEGATOR) & weight_d.isNotNull(), F.lit(False)).alias(f"_neg{d}"))
+        flags.append(weight_d.alias(f"_w{d}"))
+    valence = F.col("valence")
+    caps_moved = F.col("caps_diff") & F.col("is_caps") & (valence != 0)
     step = lagged.select(
-        "*", (F.col("caps_diff") & F.col("is_caps") & (F.col("valence") != 0)).alias("caps_moved"))
-    step = step.withColumn(
-        "v", F.when(F.col("caps_moved"), F.col("valence") + _sign(F.col("valence")) * _dec(rules.caps_boost))
-        .otherwise(F.col("valence")).cast(VALENCE))
-    step = step.withColumn("degree_changed", F.lit(False)).withColumn("negated", F.lit(False))
+        key, "position", "token", "contrast_pos", *flags, caps_moved.alias("caps_moved"),
+        F.when(caps_moved, valence + _sign(valence) * _dec(rules.caps_boost)).otherwise(valence)
+        .cast(VALENCE).alias("v0"))
+    degree_changed = F.lit(False)
     for d, decay in zip((1, 2, 3), rules.degree_decay):
-        prev = [F.col(f"_prev{n}") for n in (1, 2, 3)]
-        step = step.withColumn("_kd", F.coalesce(*[F.when(p["position"] == pos - d, p["kind"]) for p in prev]))
-        step = step.withColumn("_wd", F.coalesce(*[F.when(p["position"] == pos - d, p["weight"]) for p in prev]))
-        is_degree = F.coalesce(F.col("_kd").isin(BOOSTER, DAMPENER) & F.col("_wd").isNotNull(), F.lit(False))
-        is_negator = F.coalesce((F.col("_kd") == NEGATOR) & F.col("_wd").isNotNull(), F.lit(False))
+        v = F.col(f"v{d - 1}")
+        is_degree, is_negator, weight = F.col(f"_deg{d}"), F.col(f"_neg{d}"), F.col(f"_w{d}")
+        degree_changed = degree_changed | (is_degree & (F.col(f"v{d - 1}") != 0))
         step = step.select(
-            "*", is_degree.alias("_is_degree"), is_negator.alias("_is_negator")).select(
-            *[c for c in step.columns if c not in ("v", "degree_changed", "negated")],
-            (F.col("degree_changed") | (F.col("_is_degree") & (v != 0))).alias("degree_changed"),
-            (F.col("negated") | F.col("_is_negator")).alias("negated"),
-            F.when(F.col("_is_degree"), v + _sign(v) * F.col("_wd") * _dec(decay))
-            .when(F.col("_is_negator"), v * F.col("_wd"))
-            .otherwise(v).cast(VALENCE).alias("v"))
+            "*", F.when(is_degree, v + _sign(v) * weight * _dec(decay))
+            .when(is_negator, v * weight).otherwise(v).cast(VALENCE).alias(f"v{d}"))
 
     cp = F.col("contrast_pos")
     factor = (F.when(cp.isNull(), _dec("1"))
@@ -171,8 +178,9 @@ def hit_valences(docs: DataFrame, key: str, text: str, words: DataFrame,
               .otherwise(_dec(rules.contrast_after)))
     return step.select(
         F.col(key), pos.alias("position"), F.col("token"),
-        (v * factor).cast(VALENCE).alias("valence"),
-        F.col("caps_moved"), F.col("degree_changed"), F.col("negated"),
+        (F.col("v3") * factor).cast(VALENCE).alias("valence"),
+        F.col("caps_moved"), degree_changed.alias("degree_changed"),
+        (F.col("_neg1") | F.col("_neg2") | F.col("_neg3")).alias("negated"),
         cp.isNotNull().alias("has_contrast"),
     )
 
@@ -227,7 +235,7 @@ class Scorer:
     """A sentiment scorer bound to a lexicon and rule words.
 
     ``lexicon``: (token, valence, ...); ``rule_words``: (token, kind, weight).
-    The combined word table is broadcast after a row-count check.
+    The combined word table is broadcast after a row-count check of its inputs.
     """
 
     def __init__(self, lexicon: DataFrame, rule_words: DataFrame,
@@ -235,7 +243,8 @@ class Scorer:
         self.rules = rules
         self.lexicon = lexicon
         self.rule_words = rule_words
-        self.words = broadcast_if_small(word_table(lexicon, rule_words, rules))
+        # The merged table has at most as many rows as its two inputs.
+        self.words = broadcast_if_bounded(word_table(lexicon, rule_words, rules), [lexicon, rule_words])
 
     # ------------------------------------------------------------------
     def hits(self, docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -19,3 +19,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_if_bounded(df: DataFrame, sources: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when the sources it is built from have at
+    most ``max_rows`` rows together.
+
+    For a table derived from ``sources`` with no more rows than they hold
+    (a merge or union keyed by token, say), this bounds its size without
+    computing it: counting a stored Parquet table reads only file footers.
+    """
+    total = 0
+    for src in sources:
+        total += src.limit(max_rows + 1).count()
+        if total > max_rows:
+            return df
+    return F.broadcast(df)
