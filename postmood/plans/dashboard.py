@@ -405,3 +405,22 @@ def approx_sentiment_quantiles_at(spark, d):
 
 def approx_sentiment_share_at(spark, d):
     return approx_sentiment_share(_a(spark, d))
+
+
+def sentiment_by_body_length(analytics: DataFrame) -> DataFrame:
+    """Mean stored score and label shares per body-length bucket.
+
+    Buckets double in width: a body of n code points falls in the bucket
+    starting at the largest power of two not above n (16, 32, 64, ...).
+    """
+    n = F.length("text_content")
+    bucket = F.when(n > 0, F.pow(F.lit(2), F.floor(F.log2(n.cast("double")))).cast("long"))
+    g = analytics.where(n > 0).groupBy(bucket.alias("length_from")).agg(
+        F.count(F.lit(1)).alias("n_posts"), _avg4().alias("avg_sentiment"), *_label_counts())
+    return g.select("length_from", (F.col("length_from") * 2 - 1).alias("length_to"), "n_posts", "avg_sentiment",
+                    fc.pct(F.col("n_positive"), F.col("n_posts")).alias("pct_positive"),
+                    fc.pct(F.col("n_negative"), F.col("n_posts")).alias("pct_negative"))
+
+
+def sentiment_by_body_length_at(spark, d):
+    return sentiment_by_body_length(_a(spark, d))

@@ -379,3 +379,36 @@ def latest_post_snapshot_at(spark, d, root: str | None = None):
     merged = latest_post_snapshot(t.raw_posts, t.listings)
     folder = loads.replace_table(merged, root or fresh_dir(spark, "snapshot"), "post_snapshot")
     return spark.read.parquet(folder)
+
+
+def rising_posts(listings: DataFrame, k: int = 10) -> DataFrame:
+    """Per community, the ``k`` posts whose votes grew fastest between two
+    consecutive fetches, in votes per hour.
+
+    One row per (post, fetch) first (exact repeats collapse), then a window
+    per post over its fetches; a post has at most one row per fetch, so the
+    window's groups stay small. The per-community top ``k`` is limited
+    below the shuffle.
+    """
+    rows = flat_valid(listings).where(F.col("score").isNotNull())
+    per_fetch = rows.groupBy("id", "batch_id").agg(
+        F.min(F.struct("fetched_at", "listing_pos", "score", "community")).alias("r"))
+    w = Window.partitionBy("id").orderBy(F.col("r.fetched_at"), F.col("batch_id"))
+    steps = per_fetch.select(
+        "id", F.col("r.community").alias("community"), F.col("r.fetched_at").alias("fetched_at"),
+        F.col("r.score").alias("score"),
+        F.lag("r.fetched_at").over(w).alias("prev_at"), F.lag("r.score").over(w).alias("prev_score"))
+    hours = (F.unix_seconds("fetched_at") - F.unix_seconds("prev_at")).cast("double") / F.lit(3600.0)
+    rate = F.when(hours > 0, (F.col("score") - F.col("prev_score")).cast("double") / hours)
+    per_post = steps.groupBy("id").agg(
+        F.min("community").alias("community"), F.max(rate).alias("max_votes_per_hour"),
+        F.count(F.lit(1)).alias("n_fetches")).where(F.col("max_votes_per_hour").isNotNull())
+    ingest.raise_window_limit(listings.sparkSession, k)
+    top = Window.partitionBy("community").orderBy(F.col("max_votes_per_hour").desc(), F.col("id").asc())
+    ranked = per_post.withColumn("rank", F.row_number().over(top).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(
+        "community", "rank", "id", F.round("max_votes_per_hour", 2).alias("max_votes_per_hour"), "n_fetches")
+
+
+def rising_posts_at(spark, d):
+    return rising_posts(_l(spark, d))

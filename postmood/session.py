@@ -23,6 +23,9 @@ BASE_CONF = {
     # The JVM's full Unicode case mapping, as fast as ICU's is slow on
     # hundreds of millions of short tokens.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # No Python call-site capture on every column function: it costs
+    # milliseconds per call while the scorer's plan is being built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

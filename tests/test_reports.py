@@ -246,3 +246,66 @@ def test_keyword_sentiment_counts_each_post_once(spark):
     assert got["release"]["n_posts"] == 1 and got["release"]["n_positive"] == 1
     assert got["error"]["n_negative"] == 1
     assert got["model"]["n_posts"] == 0 and got["model"]["avg_sentiment"] is None
+
+
+def _label(score):
+    if score is None:
+        return "Neutral"
+    return "Positive" if score > 0.5 else ("Negative" if score < -0.5 else "Neutral")
+
+
+def test_title_body_agreement_against_direct_rules(t, sf001):
+    from tests import brute_scorer
+    lexicon = {r["token"]: r["valence"] for r in t.lexicon.collect()}
+    rules = {r["token"]: (r["kind"], r["weight"]) for r in t.rule_words.collect()}
+    raw = pd.read_parquet(f"{sf001}/raw_posts.parquet")
+    raw = raw[raw["text_content"].notna() & (raw["text_content"].str.len() > 20)]
+    want = defaultdict(lambda: [0, 0])
+    for c, title, body in zip(raw["community"], raw["title"], raw["text_content"]):
+        want[c][0] += 1
+        a = _label(brute_scorer.score(title, lexicon, rules))
+        b = _label(brute_scorer.score(body, lexicon, rules))
+        want[c][1] += a == b
+    got = {r["community"]: [r["n_posts"], r["n_agree"]]
+           for r in scorer_views.title_body_agreement(t.raw_posts, Scorer(t.lexicon, t.rule_words)).collect()}
+    assert got == dict(want)
+
+
+def test_sentiment_by_body_length_against_pandas(t, an):
+    d = an[an["text_content"].str.len() > 0].copy()
+    d["b"] = d["text_content"].str.len().map(lambda n: 1 << (n.bit_length() - 1))
+    want = d.groupby("b").agg(n=("s", "size"), avg=("s", "mean")).to_dict("index")
+    got = {r["length_from"]: r for r in dashboard.sentiment_by_body_length(t.analytics_posts).collect()}
+    assert set(got) == set(want)
+    for b, w in want.items():
+        assert got[b]["n_posts"] == w["n"] and _close(got[b]["avg_sentiment"], round(w["avg"], 4))
+        assert got[b]["length_to"] == 2 * b - 1
+
+
+def test_rising_posts_against_pandas(t, sf001):
+    lst = pd.read_parquet(f"{sf001}/listings.parquet")
+    lst = lst[lst["id"].notna() & (lst["id"].str.len() <= 50) & lst["score"].notna()
+              & (lst["community"].str.len() <= 100)
+              & lst["author"].map(lambda a: a is None or a["name"] is None or len(a["name"]) <= 100)]
+    lst = lst.assign(f=pd.to_datetime(lst["fetched_at"], utc=True).dt.floor("s"))
+    lst = lst.sort_values(["id", "f", "batch_id", "listing_pos"]).drop_duplicates(["id", "batch_id"])
+    best = {}
+    for pid, g in lst.groupby("id"):
+        rates = []
+        prev = None
+        for f, s in zip(g["f"], g["score"]):
+            if prev is not None:
+                h = (f - prev[0]).total_seconds() / 3600
+                if h > 0:
+                    rates.append((s - prev[1]) / h)
+            prev = (f, s)
+        if rates:
+            best[pid] = (g["community"].min(), max(rates))
+    per_c = defaultdict(list)
+    for pid, (c, r) in best.items():
+        per_c[c].append((-r, pid))
+    want = {(c, pid): round(-negr, 2) for c, v in per_c.items() for negr, pid in sorted(v)[:10]}
+    got = {(r["community"], r["id"]): r["max_votes_per_hour"] for r in listings.rising_posts(t.listings).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert _close(got[k], v, 0.011)
