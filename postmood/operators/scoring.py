@@ -264,7 +264,7 @@ class Scorer:
         ``partitioned`` says ``docs`` is already hash-partitioned by ``key``,
         it is repartitioned once so that every later step is narrow.
         """
-        # Keys are non-NULL by contract; filtering before the repartition
+        # Keys must be non-NULL; filtering before the repartition
         # keeps both uses of ``d`` identical, so the exchange is reused.
         d = docs.where(F.col(key).isNotNull())
         d = d if partitioned else d.repartition(scoring_partitions(docs), key)

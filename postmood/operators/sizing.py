@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference tables (lexicon, rule words, community list) are broadcast only
+# Lookup tables (lexicon, rule words, community list) are broadcast only
 # while they stay under this many rows; beyond it the planner's own choice
 # (a shuffled join, with adaptive skew splitting) is used.
 MAX_BROADCAST_ROWS = 2_000_000

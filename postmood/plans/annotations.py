@@ -15,7 +15,7 @@ from postmood.sources.tables import Tables
 
 VALID_LABELS = ("positive", "neutral", "negative")
 
-# Reference SQL (DuckDB) stating what cleanup and consensus return; tests compare.
+# Independent SQL (DuckDB) stating what cleanup and consensus return; tests compare.
 _CLEAN_SQL = """
 WITH v AS (SELECT post_id, annotator_id, annotated_at, lower(trim(label)) AS label FROM annotations
            WHERE lower(trim(label)) IN ('positive', 'neutral', 'negative')),

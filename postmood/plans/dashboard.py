@@ -14,7 +14,7 @@ from postmood.functions import columns as fc
 from postmood.operators.ingest import raise_window_limit
 from postmood.sources.tables import Tables
 
-# Reference SQL (DuckDB) stating what some reports return; tests compare.
+# Independent SQL (DuckDB) stating what some reports return; tests compare.
 _LABEL_COUNTS_SQL = """
        COUNT(*) FILTER (WHERE sentiment_score_flag = 'Positive') AS n_positive,
        COUNT(*) FILTER (WHERE sentiment_score_flag = 'Neutral') AS n_neutral,

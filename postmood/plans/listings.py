@@ -17,7 +17,7 @@ from postmood.sources.tables import Tables
 
 EPOCH_SECOND_ONE = "1970-01-01 00:00:01"
 
-# Reference SQL (DuckDB) stating what some checks return; tests compare.
+# Independent SQL (DuckDB) stating what some checks return; tests compare.
 PRIMARY_KEY_CHECK_SQL = """
 SELECT id, COUNT(*) AS n_rows FROM listings GROUP BY id HAVING id IS NULL OR COUNT(*) > 1"""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL states.
+"""Independent SQL statements (DuckDB dialect) of what some queries return.
 
 The statements live beside each query's code; this module only lists them
 by query name. Each runs over the tables registered as views under their

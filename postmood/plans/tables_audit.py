@@ -14,7 +14,7 @@ MISSING, ORPHAN, SHOULD_NOT, MISMATCH = ("missing_in_analytics", "orphan_in_anal
                                          "should_not_be_scored", "field_mismatch")
 COPIED = ("title", "text_content", "community", "created_at", "score")
 
-# Reference SQL (DuckDB) stating what the load audit returns; tests compare.
+# Independent SQL (DuckDB) stating what the load audit returns; tests compare.
 LOAD_AUDIT_SQL = """
 WITH r AS (SELECT CAST(etl_insert_date AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS n_raw
            FROM raw_posts GROUP BY 1),
