@@ -113,18 +113,48 @@ def first_wins_dedup(flat_valid: DataFrame) -> DataFrame:
     return first_wins(flat_valid.select(*cols))
 
 
+# A batch whose distinct keys number at most this many has them broadcast,
+# so the stored table's key column is only scanned, never shuffled.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
 def insert_if_absent(batch: DataFrame, target: DataFrame, key: str = "id",
-                     target_key: str | None = None) -> DataFrame:
+                     target_key: str | None = None, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Rows of ``batch`` whose key the target does not hold (exact match).
 
-    A left-anti join against the target's key column only; the planner
-    shuffles both key sets (or broadcasts a small target).
+    Only key columns meet in a join. When the batch has at most
+    ``max_broadcast_keys`` distinct keys (counted), they are broadcast and
+    the target's key column is filtered against them in a narrow scan (a
+    left-semi broadcast join); the stored keys found, at most as many as the
+    batch keys, are then broadcast into a left-anti join with the batch. A
+    larger batch falls back to a shuffled left-anti join on the key columns.
     """
     tk = target_key or key
     keys = target.select(F.col(tk).alias(key)).where(F.col(key).isNotNull())
+    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    if batch_keys.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+        known = keys.join(F.broadcast(batch_keys), key, "left_semi")
+        return batch.join(F.broadcast(known), key, "left_anti")
     return batch.join(keys, key, "left_anti")
 
 
+def missing_rows(source: DataFrame, target: DataFrame, key: str, target_key: str | None = None,
+                 max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Rows of ``source`` (unique by ``key``) whose key ``target`` lacks.
+
+    For two large tables: the anti-join runs on the key columns alone, so
+    only keys are shuffled, never the rows' text; the missing keys (counted)
+    then pick their rows with a broadcast semi-join, or a shuffled one when
+    there are too many.
+    """
+    tk = target_key or key
+    keys = target.select(F.col(tk).alias(key)).where(F.col(key).isNotNull())
+    missing = source.select(key).where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    if missing.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+        return source.join(F.broadcast(missing), key, "left_semi")
+    return source.join(missing, key, "left_semi")
+
+
 def primary_key_check(frame: DataFrame, key: str = "id") -> DataFrame:
     """NULL keys (one row) and keys occurring more than once, with row counts."""
     counts = frame.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postmood.functions import columns as fc
 from postmood.functions import text as tx
@@ -219,9 +220,22 @@ def body_kind_summary(listings: DataFrame) -> DataFrame:
 # Landing checks
 # ---------------------------------------------------------------------------
 
+def row_digest(frame: DataFrame):
+    """SHA-256 of a row's full content (timestamps to the microsecond).
+
+    Equal rows (NULLs equal) have equal digests; different rows collide
+    with negligible probability. Grouping on it shuffles 32 bytes per row
+    instead of the row's text.
+    """
+    cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType)
+            else F.col(f.name) for f in frame.schema.fields]
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+
 def duplicate_listing_rows(listings: DataFrame) -> DataFrame:
     """Batches holding repeated rows (equal in every column, NULLs equal)."""
-    distinct = listings.groupBy(*listings.columns).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = listings.groupBy("batch_id", row_digest(listings).alias("_row")).agg(
+        F.count(F.lit(1)).alias("copies"))
     per_batch = distinct.groupBy("batch_id").agg(
         F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
         F.min("copies").alias("min_copies"))

@@ -102,8 +102,8 @@ def load_run_summary(listings: DataFrame, communities: DataFrame, raw: DataFrame
                            fc.count_if(F.col("_known").isNotNull()).alias("n_known"))
     new_rows = marked.where(F.col("_known").isNull()).select("id", "text_content")
     after = raw.select("id", "text_content").unionByName(new_rows)
-    todo = ingest.insert_if_absent(after.where(fc.body_passes("text_content")), analytics,
-                                   key="id", target_key="post_id")
+    todo = ingest.missing_rows(after.where(fc.body_passes("text_content")), analytics,
+                               key="id", target_key="post_id")
     scored_count = todo.agg(F.count(F.lit(1)).alias("n_analytics_inserted"))
 
     def as_rows(frame: DataFrame) -> DataFrame:
