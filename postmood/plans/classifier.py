@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from postmood.functions import columns as fc
 from postmood.operators.scoring import Scorer
 from postmood.plans.annotations import VALID_LABELS, labelled_bodies
-from postmood.session import fresh_dir
+from postmood.session import fresh_dir, work_root
 from postmood.sources.tables import Tables
 
 HOLD_OUT_LAST_CHARS = "0123456"
@@ -64,6 +64,11 @@ def train_classifier(annotations: DataFrame, raw: DataFrame, listings: DataFrame
     """Train on non-hold-out labelled posts, save the model, return hold-out predictions."""
     labelled = labelled_bodies(annotations, raw, listings)
     feats = text_features(labelled, "post_id", "body", scorer).withColumn("label_index", _label_index())
+    # Fitting iterates over the training rows and the hold-out is predicted
+    # afterwards: checkpoint the features once (to the shared checkpoint
+    # folder) rather than recompute labels, bodies and scores for each pass.
+    work_root(feats.sparkSession)
+    feats = feats.checkpoint(eager=True)
     model = _pipeline().fit(feats.where(~is_hold_out()))
     model.write().overwrite().save(model_path)
     held = _predictions(model, feats.where(is_hold_out()))
