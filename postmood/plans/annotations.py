@@ -42,6 +42,20 @@ SELECT post_id, n AS n_annotators,
 FROM g"""
 
 
+ANNOTATOR_AGREEMENT_SQL = _CLEAN_SQL + """,
+     g AS (SELECT post_id, COUNT(*) AS n,
+                  COUNT(*) FILTER (WHERE label = 'positive') AS p,
+                  COUNT(*) FILTER (WHERE label = 'neutral') AS u,
+                  COUNT(*) FILTER (WHERE label = 'negative') AS q
+           FROM clean GROUP BY post_id),
+     cons AS (SELECT post_id, CASE WHEN p > u AND p > q THEN 'positive' WHEN u > p AND u > q THEN 'neutral'
+                                   WHEN q > p AND q > u THEN 'negative' END AS label
+              FROM g WHERE n >= 2)
+SELECT c.annotator_id, COUNT(*) AS n_labels, COUNT(*) FILTER (WHERE c.label = k.label) AS n_agree,
+       ROUND(COUNT(*) FILTER (WHERE c.label = k.label) * 1.0 / COUNT(*), 4) AS rate
+FROM clean c JOIN cons k ON k.post_id = c.post_id WHERE k.label IS NOT NULL GROUP BY c.annotator_id"""
+
+
 def annotation_cleanup(annotations: DataFrame) -> DataFrame:
     """Each annotator's latest valid label per post.
 

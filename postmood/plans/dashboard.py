@@ -83,6 +83,64 @@ SELECT r.author, COUNT(*) AS n_posts, COUNT(DISTINCT a.community) AS n_communiti
 FROM analytics_posts a JOIN raw_posts r ON r.id = a.post_id
 WHERE r.author IS NOT NULL GROUP BY r.author HAVING COUNT(*) >= 5"""
 
+_WEEKLY_SQL = """
+WITH w AS (SELECT community,
+                  CAST(date_trunc('week', created_at AT TIME ZONE 'UTC') AS DATE) AS week,
+                  COUNT(*) AS n_posts, AVG(CAST(sentiment_score AS DOUBLE)) AS a
+           FROM analytics_posts WHERE created_at IS NOT NULL GROUP BY 1, 2)"""
+
+WEEKLY_SENTIMENT_CHANGE_SQL = _WEEKLY_SQL + """
+SELECT w.community, w.week, w.n_posts, ROUND(w.a, 4) AS avg_sentiment, ROUND(p.a, 4) AS prev_avg,
+       ROUND(w.a - p.a, 4) AS change
+FROM w LEFT JOIN w p ON p.community = w.community AND p.week = w.week - INTERVAL 7 DAY"""
+
+COMMUNITY_SENTIMENT_RANK_SQL = _WEEKLY_SQL + """
+SELECT week, community, n_posts, ROUND(a, 4) AS avg_sentiment,
+       CAST(ROW_NUMBER() OVER (PARTITION BY week ORDER BY a DESC, community) AS INTEGER) AS rank
+FROM w WHERE n_posts >= 20"""
+
+ROLLING_SENTIMENT_7D_SQL = """
+WITH d AS (SELECT community, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS n,
+                  SUM(sentiment_score) AS s, COUNT(sentiment_score) AS ns
+           FROM analytics_posts WHERE created_at IS NOT NULL GROUP BY 1, 2)
+SELECT a.community, a.day, SUM(b.n) AS n_posts_7d, ROUND(CAST(SUM(b.s) AS DOUBLE) / SUM(b.ns), 4) AS avg_7d
+FROM d a JOIN d b ON b.community = a.community AND b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day
+GROUP BY a.community, a.day"""
+
+EXTREME_POSTS_DAILY_SQL = """
+WITH a AS (SELECT *, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day FROM analytics_posts
+           WHERE created_at IS NOT NULL),
+     r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY community, day
+                                        ORDER BY sentiment_score DESC, score DESC NULLS LAST, post_id) AS hi,
+                     ROW_NUMBER() OVER (PARTITION BY community, day
+                                        ORDER BY sentiment_score, score DESC NULLS LAST, post_id) AS lo,
+                     COUNT(*) OVER (PARTITION BY community, day) AS n
+           FROM a)
+SELECT community, day, MAX(n) AS n_posts,
+       MAX(post_id) FILTER (WHERE hi = 1) AS max_post_id, MAX(sentiment_score) FILTER (WHERE hi = 1) AS max_sentiment,
+       MAX(post_id) FILTER (WHERE lo = 1) AS min_post_id, MAX(sentiment_score) FILTER (WHERE lo = 1) AS min_sentiment
+FROM r GROUP BY community, day"""
+
+NEGATIVE_SPIKE_DAYS_SQL = """
+WITH allc AS (SELECT community, COUNT(*) FILTER (WHERE sentiment_score_flag = 'Negative') * 1.0 / COUNT(*) AS s
+              FROM analytics_posts GROUP BY community),
+     d AS (SELECT community, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS n_posts,
+                  COUNT(*) FILTER (WHERE sentiment_score_flag = 'Negative') * 1.0 / COUNT(*) AS s
+           FROM analytics_posts WHERE created_at IS NOT NULL GROUP BY 1, 2)
+SELECT d.community, d.day, d.n_posts, ROUND(100.0 * d.s, 2) AS pct_negative_day,
+       ROUND(100.0 * allc.s, 2) AS pct_negative_all
+FROM d JOIN allc ON allc.community = d.community
+WHERE d.n_posts >= 20 AND allc.s > 0 AND d.s >= 2 * allc.s"""
+
+ENGAGEMENT_CORRELATION_SQL = """
+WITH a AS (SELECT community, CAST(sentiment_score AS DOUBLE) AS x, CAST(score AS DOUBLE) AS y
+           FROM analytics_posts WHERE score IS NOT NULL AND sentiment_score IS NOT NULL)
+SELECT community, COUNT(*) AS n_posts,
+       CASE WHEN stddev_pop(x) > 0 AND stddev_pop(y) > 0
+            THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS corr
+FROM a GROUP BY community HAVING COUNT(*) >= 30"""
+
+
 def _score():
     return F.col("sentiment_score")
 

@@ -48,6 +48,91 @@ SELECT batch_id, CAST(SUM(copies) AS BIGINT) AS n_rows, COUNT(*) AS n_distinct,
        CAST(SUM(copies) - COUNT(*) AS BIGINT) AS n_repeated, MIN(copies) >= 2 AS fully_replayed
 FROM d GROUP BY batch_id HAVING SUM(copies) > COUNT(*)"""
 
+# Flattened listing rows, valid rows and first versions, shared by the SQL
+# below. White space is the same set the tokenizer splits on.
+_WS_RE2 = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+_FLAT_SQL = """
+WITH e AS (SELECT *, CASE WHEN lower(trim(edited)) = 'true' THEN 1.0
+                          ELSE TRY_CAST(trim(edited) AS DOUBLE) END AS e_num FROM listings),
+     flat AS (
+  SELECT id, community, 'new' AS post_type, title, author.name AS author,
+         CASE WHEN selftext <> '' THEN selftext END AS text_content, url, score, num_comments,
+         upvote_ratio, over_18,
+         CASE WHEN e_num <> 0 AND NOT isnan(e_num) AND abs(e_num) <= 253402300799
+              THEN to_timestamp(trunc(e_num)) END AS edited,
+         CASE WHEN NOT isnan(created_utc) AND abs(created_utc) <= 253402300799
+              THEN to_timestamp(trunc(created_utc)) END AS created_at,
+         date_trunc('second', fetched_at) AS fetched_at, batch_id, listing_pos, selftext
+  FROM e),
+     valid AS (SELECT * FROM flat WHERE id IS NOT NULL AND length(id) <= 50
+                 AND COALESCE(length(community), 0) <= 100 AND COALESCE(length(author), 0) <= 100),
+     firsts AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id
+                                       ORDER BY fetched_at, batch_id, listing_pos) AS rn FROM valid)
+                WHERE rn = 1)"""
+
+FLATTEN_POSTS_SQL = _FLAT_SQL + """
+SELECT id, community, post_type, title, author, text_content, url, score, num_comments, upvote_ratio,
+       over_18, edited, created_at, fetched_at FROM flat"""
+
+QUARANTINE_BAD_LISTINGS_SQL = _FLAT_SQL + """
+SELECT batch_id, listing_pos, id,
+       CASE WHEN id IS NULL THEN 'null_id' WHEN length(id) > 50 THEN 'long_id' ELSE 'long_value' END AS reason
+FROM flat WHERE id IS NULL OR length(id) > 50 OR COALESCE(length(community), 0) > 100
+             OR COALESCE(length(author), 0) > 100"""
+
+FIRST_WINS_DEDUP_SQL = _FLAT_SQL + """
+SELECT id, community, title, text_content, score, num_comments, edited, created_at, fetched_at,
+       batch_id, listing_pos FROM firsts"""
+
+INSERT_IF_ABSENT_SQL = _FLAT_SQL + """
+SELECT id, community, title, text_content, score, num_comments, edited, created_at, fetched_at,
+       batch_id, listing_pos FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM raw_posts r WHERE r.id = f.id)"""
+
+COMMUNITY_FILTER_SQL = """
+SELECT * FROM listings WHERE community IN (SELECT community FROM communities WHERE tracked)"""
+
+NEWEST_PER_COMMUNITY_SQL = _FLAT_SQL + """
+SELECT community, id, created_at, rank FROM (
+  SELECT community, id, created_at, CAST(ROW_NUMBER() OVER (PARTITION BY community
+         ORDER BY created_at DESC NULLS LAST, id) AS INTEGER) AS rank FROM firsts) WHERE rank <= 10000"""
+
+INGEST_LAG_STATS_SQL = _FLAT_SQL + """,
+     lag AS (SELECT community, (epoch(fetched_at) - epoch(created_at)) / 3600.0 AS h
+             FROM firsts WHERE created_at IS NOT NULL)
+SELECT community, COUNT(*) AS n_posts, ROUND(AVG(h), 2) AS avg_lag_hours, ROUND(MAX(h), 2) AS max_lag_hours,
+       COUNT(*) FILTER (WHERE h > 168) AS n_late
+FROM lag GROUP BY community"""
+
+SCORE_GROWTH_SQL = _FLAT_SQL + """,
+     o AS (SELECT id, score, num_comments, batch_id,
+                  ROW_NUMBER() OVER (PARTITION BY id ORDER BY fetched_at, batch_id, listing_pos) AS a,
+                  ROW_NUMBER() OVER (PARTITION BY id ORDER BY fetched_at DESC, batch_id DESC,
+                                     listing_pos DESC) AS z FROM valid)
+SELECT id, COUNT(DISTINCT batch_id) AS n_fetches,
+       MAX(score) FILTER (WHERE a = 1) AS first_score, MAX(score) FILTER (WHERE z = 1) AS last_score,
+       MAX(num_comments) FILTER (WHERE a = 1) AS first_comments,
+       MAX(num_comments) FILTER (WHERE z = 1) AS last_comments,
+       MAX(score) FILTER (WHERE z = 1) - MAX(score) FILTER (WHERE a = 1) AS vote_growth
+FROM o GROUP BY id HAVING COUNT(DISTINCT batch_id) >= 2"""
+
+EDIT_ACTIVITY_SQL = _FLAT_SQL + """,
+     p AS (SELECT community, id,
+                  MAX(edited) FILTER (WHERE edited > TIMESTAMPTZ '1970-01-01 00:00:01+00') AS t,
+                  MIN(created_at) AS c FROM valid GROUP BY community, id)
+SELECT community, COUNT(*) AS n_posts, COUNT(t) AS n_edited,
+       ROUND(100.0 * COUNT(t) / COUNT(*), 2) AS pct_edited,
+       ROUND(AVG((epoch_us(t) - epoch_us(c)) / 60000000.0), 2) AS avg_minutes_to_edit
+FROM p GROUP BY community"""
+
+BODY_KIND_SUMMARY_SQL = _FLAT_SQL + """
+SELECT community, CASE WHEN selftext IS NULL THEN 'missing' WHEN selftext = '' THEN 'link'
+                       WHEN selftext = '[deleted]' THEN 'deleted' WHEN selftext = '[removed]' THEN 'removed'
+                       WHEN regexp_full_match(selftext, '""" + _WS_RE2 + """+') THEN 'blank'
+                       WHEN length(selftext) <= 20 THEN 'short' ELSE 'scorable' END AS kind,
+       COUNT(*) AS n_posts
+FROM firsts GROUP BY 1, 2"""
+
 # First fetched version of each valid post, shared by the SQL below.
 _FIRST_VERSIONS_SQL = """
 WITH f AS (SELECT id, community, selftext, over_18, created_utc, author.name AS author,

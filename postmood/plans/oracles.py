@@ -29,4 +29,22 @@ ORACLES: dict[str, str] = {
     "body_filter": etl.BODY_FILTER_SQL,
     "annotation_cleanup": annotations.ANNOTATION_CLEANUP_SQL,
     "annotation_consensus": annotations.ANNOTATION_CONSENSUS_SQL,
+    "annotator_agreement": annotations.ANNOTATOR_AGREEMENT_SQL,
+    "flatten_posts": listings.FLATTEN_POSTS_SQL,
+    "quarantine_bad_listings": listings.QUARANTINE_BAD_LISTINGS_SQL,
+    "first_wins_dedup": listings.FIRST_WINS_DEDUP_SQL,
+    "insert_if_absent": listings.INSERT_IF_ABSENT_SQL,
+    "community_filter": listings.COMMUNITY_FILTER_SQL,
+    "newest_per_community": listings.NEWEST_PER_COMMUNITY_SQL,
+    "ingest_lag_stats": listings.INGEST_LAG_STATS_SQL,
+    "score_growth": listings.SCORE_GROWTH_SQL,
+    "edit_activity": listings.EDIT_ACTIVITY_SQL,
+    "body_kind_summary": listings.BODY_KIND_SUMMARY_SQL,
+    "weekly_sentiment_change": dashboard.WEEKLY_SENTIMENT_CHANGE_SQL,
+    "community_sentiment_rank": dashboard.COMMUNITY_SENTIMENT_RANK_SQL,
+    "rolling_sentiment_7d": dashboard.ROLLING_SENTIMENT_7D_SQL,
+    "extreme_posts_daily": dashboard.EXTREME_POSTS_DAILY_SQL,
+    "negative_spike_days": dashboard.NEGATIVE_SPIKE_DAYS_SQL,
+    "engagement_correlation": dashboard.ENGAGEMENT_CORRELATION_SQL,
+    "raw_analytics_reconciliation": tables_audit.RAW_ANALYTICS_RECONCILIATION_SQL,
 }

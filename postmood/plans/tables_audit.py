@@ -24,6 +24,19 @@ SELECT COALESCE(r.day, a.day) AS day, COALESCE(n_raw, 0) AS n_raw, COALESCE(n_an
 FROM r FULL JOIN a ON r.day = a.day"""
 
 
+RAW_ANALYTICS_RECONCILIATION_SQL = """
+WITH j AS (SELECT COALESCE(r.id, a.post_id) AS post_id, r.id IS NOT NULL AS in_raw, a.post_id IS NOT NULL AS in_a,
+                  r.text_content IS NOT NULL AND length(r.text_content) > 20 AS ok,
+                  r.title IS DISTINCT FROM a.title OR r.text_content IS DISTINCT FROM a.text_content
+                  OR r.community IS DISTINCT FROM a.community OR r.created_at IS DISTINCT FROM a.created_at
+                  OR r.score IS DISTINCT FROM a.score AS differs
+           FROM raw_posts r FULL JOIN analytics_posts a ON a.post_id = r.id)
+SELECT post_id, 'missing_in_analytics' AS status FROM j WHERE in_raw AND ok AND NOT in_a
+UNION ALL SELECT post_id, 'orphan_in_analytics' FROM j WHERE in_a AND NOT in_raw
+UNION ALL SELECT post_id, 'should_not_be_scored' FROM j WHERE in_a AND in_raw AND NOT ok
+UNION ALL SELECT post_id, 'field_mismatch' FROM j WHERE in_a AND in_raw AND differs"""
+
+
 def raw_analytics_reconciliation(raw: DataFrame, analytics: DataFrame) -> DataFrame:
     """Every (post_id, status) where the two tables disagree."""
     r = raw.select(F.col("id").alias("post_id"), F.lit(True).alias("in_raw"),
