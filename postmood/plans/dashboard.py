@@ -92,7 +92,7 @@ WITH w AS (SELECT community,
 WEEKLY_SENTIMENT_CHANGE_SQL = _WEEKLY_SQL + """
 SELECT w.community, w.week, w.n_posts, ROUND(w.a, 4) AS avg_sentiment, ROUND(p.a, 4) AS prev_avg,
        ROUND(w.a - p.a, 4) AS change
-FROM w LEFT JOIN w p ON p.community = w.community AND p.week = w.week - INTERVAL 7 DAY"""
+FROM w LEFT JOIN w p ON p.community IS NOT DISTINCT FROM w.community AND p.week = w.week - INTERVAL 7 DAY"""
 
 COMMUNITY_SENTIMENT_RANK_SQL = _WEEKLY_SQL + """
 SELECT week, community, n_posts, ROUND(a, 4) AS avg_sentiment,
@@ -104,7 +104,8 @@ WITH d AS (SELECT community, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day,
                   SUM(sentiment_score) AS s, COUNT(sentiment_score) AS ns
            FROM analytics_posts WHERE created_at IS NOT NULL GROUP BY 1, 2)
 SELECT a.community, a.day, SUM(b.n) AS n_posts_7d, ROUND(CAST(SUM(b.s) AS DOUBLE) / SUM(b.ns), 4) AS avg_7d
-FROM d a JOIN d b ON b.community = a.community AND b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day
+FROM d a JOIN d b ON b.community IS NOT DISTINCT FROM a.community
+                  AND b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day
 GROUP BY a.community, a.day"""
 
 EXTREME_POSTS_DAILY_SQL = """
@@ -129,7 +130,7 @@ WITH allc AS (SELECT community, COUNT(*) FILTER (WHERE sentiment_score_flag = 'N
            FROM analytics_posts WHERE created_at IS NOT NULL GROUP BY 1, 2)
 SELECT d.community, d.day, d.n_posts, ROUND(100.0 * d.s, 2) AS pct_negative_day,
        ROUND(100.0 * allc.s, 2) AS pct_negative_all
-FROM d JOIN allc ON allc.community = d.community
+FROM d JOIN allc ON allc.community IS NOT DISTINCT FROM d.community
 WHERE d.n_posts >= 20 AND allc.s > 0 AND d.s >= 2 * allc.s"""
 
 ENGAGEMENT_CORRELATION_SQL = """
@@ -210,8 +211,11 @@ def weekly_sentiment_change(analytics: DataFrame) -> DataFrame:
     gives NULL instead of comparing with an older week.
     """
     weekly = _weekly(analytics)
-    prev = weekly.select("community", F.date_add("week", 7).alias("week"), F.col("avg_raw").alias("prev_raw"))
-    j = weekly.join(prev, ["community", "week"], "left")
+    prev = weekly.select(F.col("community").alias("p_community"), F.date_add("week", 7).alias("p_week"),
+                         F.col("avg_raw").alias("prev_raw"))
+    # NULL community is a group of its own, so it is matched NULL-safely.
+    j = weekly.join(prev, F.col("community").eqNullSafe(F.col("p_community"))
+                    & (F.col("week") == F.col("p_week")), "left")
     return j.select("community", "week", "n_posts",
                     F.round("avg_raw", 4).alias("avg_sentiment"),
                     F.round("prev_raw", 4).alias("prev_avg"),
@@ -337,7 +341,8 @@ def negative_spike_days(analytics: DataFrame, min_posts: int = 20) -> DataFrame:
     daily = (a.where(F.col("created_at").isNotNull())
              .groupBy("community", fc.utc_date("created_at").alias("day"))
              .agg(F.sum("neg").alias("neg_day"), F.count(F.lit(1)).alias("n_posts")))
-    j = daily.join(overall, "community")
+    o = overall.withColumnRenamed("community", "o_community")
+    j = daily.join(o, F.col("community").eqNullSafe(F.col("o_community")))
     day_share = F.col("neg_day").cast("double") / F.col("n_posts")
     all_share = F.col("neg_all").cast("double") / F.col("n_all")
     keep = (F.col("n_posts") >= min_posts) & (all_share > 0) & (day_share >= F.lit(2.0) * all_share)
