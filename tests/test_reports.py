@@ -309,3 +309,85 @@ def test_rising_posts_against_pandas(t, sf001):
     assert set(got) == set(want)
     for k, v in want.items():
         assert _close(got[k], v, 0.011)
+
+
+def _brute(t):
+    lexicon = {r["token"]: r["valence"] for r in t.lexicon.collect()}
+    rules = {r["token"]: (r["kind"], r["weight"]) for r in t.rule_words.collect()}
+    return lexicon, rules
+
+
+def test_rule_hit_counts_against_direct_rules(t, sf001):
+    from tests import brute_scorer
+    lexicon, rules = _brute(t)
+    raw = pd.read_parquet(f"{sf001}/raw_posts.parquet")
+    raw = raw[raw["text_content"].notna() & (raw["text_content"].str.len() > 20)]
+    want = defaultdict(lambda: [0] * 7)
+    for c, text in zip(raw["community"], raw["text_content"]):
+        hits = brute_scorer.hit_values(text, lexicon, rules)
+        w = want[c]
+        w[0] += 1
+        w[1] += len(hits)
+        w[2] += sum(h[3] for h in hits)
+        w[3] += sum(h[4] for h in hits)
+        w[4] += sum(h[5] for h in hits)
+        low = [brute_scorer.strip(x).lower() for x in brute_scorer.tokens(text)]
+        w[5] += bool(hits) and any(rules.get(x, (None,))[0] == "contrast" for x in low)
+        s = sum(h[2] for h in hits)
+        w[6] += s != 0 and (text.count("!") > 0 or text.count("?") >= 2)
+    got = {r["community"]: [r["n_posts"], r["n_hits"], r["n_caps_hits"], r["n_degree_hits"], r["n_negated_hits"],
+                            r["n_contrast_posts"], r["n_punct_posts"]]
+           for r in scorer_views.rule_hit_counts(t.raw_posts, Scorer(t.lexicon, t.rule_words)).collect()}
+    assert got == {c: [int(x) for x in v] for c, v in want.items()}
+
+
+def test_lexicon_coverage_and_unknown_tokens(t, sf001):
+    from tests import brute_scorer
+    lexicon, rules = _brute(t)
+    raw = pd.read_parquet(f"{sf001}/raw_posts.parquet")
+    cov = defaultdict(lambda: [0, 0, 0])
+    unknown = Counter()
+    posts = defaultdict(set)
+    for pid, c, text in zip(raw["id"], raw["community"], raw["text_content"]):
+        if text is None:
+            continue
+        low = [brute_scorer.strip(x).lower() for x in brute_scorer.tokens(text)]
+        if len(text) > 20:
+            cov[c][0] += 1
+            cov[c][1] += len(low)
+            cov[c][2] += sum(x in lexicon for x in low)
+        for x in low:
+            if any(ch.isalpha() for ch in x) and x not in lexicon and x not in rules:
+                unknown[x] += 1
+                posts[x].add(pid)
+    got = {r["community"]: [r["n_posts"], r["n_tokens"], r["n_hits"]]
+           for r in scorer_views.lexicon_coverage(t.raw_posts, t.lexicon).collect()}
+    assert got == {c: v for c, v in cov.items()}
+    top = sorted(unknown.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:100]
+    out = scorer_views.unknown_token_counts(t.raw_posts, t.lexicon, t.rule_words).orderBy("rank").collect()
+    assert [(r["token"], r["n_occurrences"], r["n_posts"], r["rank"]) for r in out] == \
+        [(tok, n, len(posts[tok]), i + 1) for i, (tok, n) in enumerate(top)]
+
+
+def test_latest_post_snapshot_small_rows(spark):
+    import datetime as dt
+    from postmood import schemas
+    t0 = dt.datetime(2025, 3, 1)
+
+    def lrow(pid, batch, days, score, ratio):
+        return (pid, "t", ("a",), "body", "u", score, 1, ratio, False, "false", 1.7e9, "c",
+                t0 + dt.timedelta(days=days), batch, 0)
+
+    listings_df = spark.createDataFrame(
+        [lrow("old", 1, 1, 5, 0.505), lrow("old", 2, 3, 9, 0.5), lrow("new", 3, 2, 7, 0.25),
+         lrow("stale", 4, 0, 1, 0.1)], schemas.LISTING)
+    prior = spark.createDataFrame(
+        [("old", "c0", t0, 1, 1, None, None, t0 + dt.timedelta(days=2)),
+         ("stale", "c0", t0, 3, 3, None, None, t0 + dt.timedelta(days=1))],
+        "id string, community string, created_at timestamp, score bigint, num_comments int, "
+        "upvote_ratio decimal(5,2), edited timestamp, fetched_at timestamp")
+    out = {r["id"]: r for r in listings.latest_post_snapshot(prior, listings_df).collect()}
+    assert out["old"]["score"] == 9 and out["old"]["community"] == "c0"
+    assert out["new"]["score"] == 7 and out["new"]["community"] == "c"
+    assert str(out["new"]["upvote_ratio"]) == "0.25"
+    assert out["stale"]["score"] == 3
