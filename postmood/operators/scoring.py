@@ -93,7 +93,7 @@ def word_table(lexicon: DataFrame, rule_words: DataFrame,
         F.max("valence").alias("valence"), F.max("kind").alias("kind"), F.max("weight").alias("weight"))
 
 
-def document_tokens(docs: DataFrame, key: str, text: str) -> DataFrame:
+def document_tokens(docs: DataFrame, key: str, text: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per token: key, 1-based position, raw token, stripped token,
     its lower-cased form, whether it is ALL-CAPS, and the document's
     capitals flag (some but not all tokens ALL-CAPS)."""
@@ -101,14 +101,18 @@ def document_tokens(docs: DataFrame, key: str, text: str) -> DataFrame:
     # exploded rows carry two booleans instead of the text. A text starting
     # with white space splits into a leading empty element, which shifts
     # the positions by one; empty elements are dropped.
-    d = docs.select(F.col(key).alias("_key"), tx.has_caps_difference(F.col(text)).alias("caps_diff"),
+    d = docs.select(F.col(key).alias("_key"), *carry, tx.has_caps_difference(F.col(text)).alias("caps_diff"),
                     tx.starts_with_ws(F.col(text)).alias("_lead"), tx.raw_tokens(F.col(text)).alias("_tokens"))
-    d = d.select("_key", "caps_diff", "_lead", F.posexplode("_tokens").alias("_p", "raw"))
+    # The outer explode infers no "non-empty array" filter, which would be
+    # pushed below the document shuffle and make it differ from the join
+    # side's; its NULL rows for empty texts are dropped right after.
+    d = d.select("_key", *carry, "caps_diff", "_lead", F.posexplode_outer("_tokens").alias("_p", "raw"))
     d = d.where(F.col("raw") != F.lit("")).select(
-        "_key", "caps_diff", (F.col("_p") + F.when(F.col("_lead"), 0).otherwise(1)).cast("int").alias("position"),
+        "_key", *carry, "caps_diff",
+        (F.col("_p") + F.when(F.col("_lead"), 0).otherwise(1)).cast("int").alias("position"),
         "raw", tx.strip_punct("raw").alias("token"))
     return d.select(
-        F.col("_key").alias(key),
+        F.col("_key").alias(key), *carry,
         F.col("position"),
         F.col("raw"),
         F.col("token"),
@@ -119,16 +123,16 @@ def document_tokens(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def hit_valences(docs: DataFrame, key: str, text: str, words: DataFrame,
-                 rules: ScorerRules = DEFAULT_RULES) -> DataFrame:
+                 rules: ScorerRules = DEFAULT_RULES, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per lexicon hit with its final valence and the rules it met.
 
     ``words`` is :func:`word_table` (already size-checked for broadcast).
     Columns: key, position, token (stripped), valence (exact decimal),
     caps_moved, degree_changed, negated, has_contrast.
     """
-    toks = document_tokens(docs, key, text)
+    toks = document_tokens(docs, key, text, carry)
     known = toks.join(words, toks["lower"] == words["token"], "inner").select(
-        toks[key], toks["position"], toks["token"], toks["is_caps"], toks["caps_diff"],
+        toks[key], *[toks[c] for c in carry], toks["position"], toks["token"], toks["is_caps"], toks["caps_diff"],
         words["valence"], words["kind"], words["weight"])
 
     # Both windows share partitioning and ordering, so one sort serves both.
@@ -160,7 +164,7 @@ def hit_valences(docs: DataFrame, key: str, text: str, words: DataFrame,
     valence = F.col("valence")
     caps_moved = F.col("caps_diff") & F.col("is_caps") & (valence != 0)
     step = lagged.select(
-        key, "position", "token", "contrast_pos", *flags, caps_moved.alias("caps_moved"),
+        key, *carry, "position", "token", "contrast_pos", *flags, caps_moved.alias("caps_moved"),
         F.when(caps_moved, valence + _sign(valence) * _dec(rules.caps_boost)).otherwise(valence)
         .cast(VALENCE).alias("v0"))
     degree_changed = F.lit(False)
@@ -177,7 +181,7 @@ def hit_valences(docs: DataFrame, key: str, text: str, words: DataFrame,
               .when(pos < cp, _dec(rules.contrast_before))
               .otherwise(_dec(rules.contrast_after)))
     return step.select(
-        F.col(key), pos.alias("position"), F.col("token"),
+        F.col(key), *carry, pos.alias("position"), F.col("token"),
         (F.col("v3") * factor).cast(VALENCE).alias("valence"),
         F.col("caps_moved"), degree_changed.alias("degree_changed"),
         (F.col("_neg1") | F.col("_neg2") | F.col("_neg3")).alias("negated"),
@@ -247,13 +251,13 @@ class Scorer:
         self.words = broadcast_if_bounded(word_table(lexicon, rule_words, rules), [lexicon, rule_words])
 
     # ------------------------------------------------------------------
-    def hits(self, docs: DataFrame, key: str, text: str) -> DataFrame:
+    def hits(self, docs: DataFrame, key: str, text: str, carry: tuple[str, ...] = ()) -> DataFrame:
         """Per-hit rows (see :func:`hit_valences`)."""
-        return hit_valences(docs, key, text, self.words, self.rules)
+        return hit_valences(docs, key, text, self.words, self.rules, carry)
 
-    def sums(self, docs: DataFrame, key: str, text: str) -> DataFrame:
-        """(key, raw_sum, n_hits) for documents with at least one hit."""
-        return (self.hits(docs, key, text).groupBy(key)
+    def sums(self, docs: DataFrame, key: str, text: str, carry: tuple[str, ...] = ()) -> DataFrame:
+        """(key, carry..., raw_sum, n_hits) for documents with at least one hit."""
+        return (self.hits(docs, key, text, carry).groupBy(key, *carry)
                 .agg(F.sum("valence").alias("raw_sum"), F.count(F.lit(1)).alias("n_hits")))
 
     def score_keyed(self, docs: DataFrame, key: str, text: str,
@@ -264,16 +268,20 @@ class Scorer:
         ``partitioned`` says ``docs`` is already hash-partitioned by ``key``,
         it is repartitioned once so that every later step is narrow.
         """
-        # Keys must be non-NULL; filtering before the repartition
-        # keeps both uses of ``d`` identical, so the exchange is reused.
+        # Keys must be non-NULL. The documents are shuffled once: the token
+        # branch and the join back both read the same exchange. A hash of
+        # every column travels with the tokens and joins back beside the
+        # key, so neither branch is pruned to fewer columns than the other
+        # and the two exchanges stay identical (and are reused).
         d = docs.where(F.col(key).isNotNull())
         d = d if partitioned else d.repartition(scoring_partitions(docs), key)
-        sums = self.sums(d, key, text).select(key, "raw_sum")
-        joined = d.join(sums, key, "left")
+        d = d.withColumn("_row", F.xxhash64(*[F.col(c) for c in docs.columns]))
+        sums = self.sums(d, key, text, carry=("_row",)).select(key, "_row", "raw_sum")
+        joined = d.join(sums, [key, "_row"], "left")
         total = F.coalesce(F.col("raw_sum"), _dec("0"))
         score = F.when(F.col(text).isNotNull(),
                        normalize(emphasized_sum(total, F.col(text), self.rules), self.rules))
-        return joined.withColumn(out, score).drop("raw_sum").select(*docs.columns, out)
+        return joined.withColumn(out, score).select(*docs.columns, out)
 
     def score_column(self, df: DataFrame, text: str, out: str = "sentiment_score") -> DataFrame:
         """Add column ``out`` to any table, keyed or not, repeats kept.
