@@ -32,8 +32,8 @@ SEEN_POSTS = T.StructType([
     T.StructField("sentiment_score_flag", T.StringType()),
 ])
 
+# Rows read per listing file within one micro-batch (folder epoch=<n>).
 BATCH_ROWS = T.StructType([
-    T.StructField("epoch", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("n_rows", T.LongType()),
 ])
@@ -60,13 +60,15 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def incremental_ingest(spark: SparkSession, stream: DataFrame, communities: DataFrame, scorer: Scorer,
-                       raw_path: str, analytics_path: str, quarantine_dir: str, checkpoint: str,
+                       raw_path: str, analytics_path: str, stage_dir: str, checkpoint: str,
                        run_ts=None) -> None:
     """Run the daily job on every micro-batch until the landed files are consumed.
 
-    Per micro-batch: tracked rows -> quarantine (by epoch, replaced on
-    replay) -> first version per post -> append unseen to the raw table ->
-    score raw minus analytics -> append unseen to the analytics table.
+    Per micro-batch: tracked rows -> quarantine -> first version per post
+    -> append unseen to the raw table -> score raw minus analytics -> scored
+    stage -> append unseen to the analytics table. Quarantine and scored
+    stage are written per epoch under ``stage_dir`` and replaced when an
+    epoch is replayed; the scored stage also keeps scoring to one pass.
     """
     loads.ensure_table(spark, raw_path, schemas.RAW_TABLE)
     loads.ensure_table(spark, analytics_path, schemas.ANALYTICS_TABLE)
@@ -75,12 +77,13 @@ def incremental_ingest(spark: SparkSession, stream: DataFrame, communities: Data
         ts = to_run_ts(run_ts)
         tracked = ingest.community_filter(batch, communities)
         flat = ingest.flatten_listings(tracked)
-        ingest.quarantine(flat).write.mode("overwrite").parquet(f"{quarantine_dir}/epoch={epoch}")
+        ingest.quarantine(flat).write.mode("overwrite").parquet(f"{stage_dir}/quarantine/epoch={epoch}")
         first = ingest.first_wins(ingest.valid_rows(flat))
         loads.append_unseen(spark, ingest.conform_raw(first, ts), raw_path, schemas.RAW_TABLE, "id")
         raw = loads.read_target(spark, raw_path, schemas.RAW_TABLE)
         analytics = loads.read_target(spark, analytics_path, schemas.ANALYTICS_TABLE)
-        rows = etl.analytics_catch_up(raw, analytics, scorer, ts)
+        rows = loads.replace_stage(etl.analytics_catch_up(raw, analytics, scorer, ts),
+                                   f"{stage_dir}/scored/epoch={epoch}")
         loads.append_unseen(spark, rows, analytics_path, schemas.ANALYTICS_TABLE, "post_id")
 
     _run(stream, handle, checkpoint)
@@ -128,7 +131,6 @@ def new_posts_stream(spark: SparkSession, stream: DataFrame, seen_path: str, row
 
     def handle(batch: DataFrame, epoch: int) -> None:
         (batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
-         .select(F.lit(epoch).cast("long").alias("epoch"), "batch_id", "n_rows")
          .write.mode("overwrite").parquet(f"{rows_dir}/epoch={epoch}"))
         first = ingest.first_wins(ingest.valid_rows(ingest.flatten_listings(batch)))
         seen = loads.read_target(spark, seen_path, seen_schema)
@@ -139,8 +141,7 @@ def new_posts_stream(spark: SparkSession, stream: DataFrame, seen_path: str, row
 
 def new_posts_view(spark: SparkSession, seen_path: str, rows_dir: str) -> DataFrame:
     """Per listing file: rows read (replays included) and posts it introduced."""
-    rows = spark.read.schema(T.StructType([T.StructField("batch_id", T.LongType()),
-                                           T.StructField("n_rows", T.LongType())])).parquet(rows_dir)
+    rows = spark.read.schema(BATCH_ROWS).parquet(rows_dir)
     per_batch = rows.groupBy("batch_id").agg(F.sum("n_rows").alias("n_rows"))
     new = spark.read.parquet(seen_path).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_new"))
     return per_batch.join(new, "batch_id", "left").select(
