@@ -61,3 +61,11 @@ def write_text_csv(texts: DataFrame, path: str) -> None:
     """Write a one-column text table as CSV in the dialect :func:`read_text_csv` reads."""
     (texts.select("text").write.mode("overwrite").options(**CSV_OPTIONS)
      .option("quoteAll", "false").csv(path))
+
+
+def union_listings(*frames: DataFrame) -> DataFrame:
+    """All rows of several listing tables as one, repeats kept, columns by name."""
+    out = frames[0].select(*schemas.LISTING_COLUMNS)
+    for f in frames[1:]:
+        out = out.unionByName(f.select(*schemas.LISTING_COLUMNS))
+    return out

@@ -44,3 +44,9 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def texts_table(spark: SparkSession, texts) -> DataFrame:
+    """A one-column text table (explicit schema) from Python strings, for
+    scoring a handful of sentences by hand; NULLs allowed."""
+    return spark.createDataFrame([(t,) for t in texts], schemas.TEXTS)
