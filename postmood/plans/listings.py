@@ -71,6 +71,15 @@ WITH e AS (SELECT *, CASE WHEN lower(trim(edited)) = 'true' THEN 1.0
                                        ORDER BY fetched_at, batch_id, listing_pos) AS rn FROM valid)
                 WHERE rn = 1)"""
 
+CONFORM_RAW_ROWS_SQL = _FLAT_SQL + """
+SELECT id, community, post_type, title, author, text_content, url, score, num_comments,
+       CAST(upvote_ratio AS DECIMAL(5,2)) AS upvote_ratio,
+       CASE WHEN over_18 THEN '1' WHEN NOT over_18 THEN '0' END AS over_18,
+       edited, created_at, fetched_at,
+       (SELECT CAST(CAST(MAX(fetched_at) AT TIME ZONE 'UTC' AS DATE) + INTERVAL 1 DAY AS TIMESTAMP)
+        FROM listings) AS etl_insert_date
+FROM valid"""
+
 FLATTEN_POSTS_SQL = _FLAT_SQL + """
 SELECT id, community, post_type, title, author, text_content, url, score, num_comments, upvote_ratio,
        over_18, edited, created_at, fetched_at FROM flat"""

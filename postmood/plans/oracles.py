@@ -31,6 +31,7 @@ ORACLES: dict[str, str] = {
     "annotation_consensus": annotations.ANNOTATION_CONSENSUS_SQL,
     "annotator_agreement": annotations.ANNOTATOR_AGREEMENT_SQL,
     "flatten_posts": listings.FLATTEN_POSTS_SQL,
+    "conform_raw_rows": listings.CONFORM_RAW_ROWS_SQL,
     "quarantine_bad_listings": listings.QUARANTINE_BAD_LISTINGS_SQL,
     "first_wins_dedup": listings.FIRST_WINS_DEDUP_SQL,
     "insert_if_absent": listings.INSERT_IF_ABSENT_SQL,
