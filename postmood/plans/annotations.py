@@ -109,7 +109,12 @@ def labelled_bodies(annotations: DataFrame, raw: DataFrame, listings: DataFrame)
     consensus = annotation_consensus(annotation_cleanup(annotations)).where(F.col("label").isNotNull())
     raw_b = raw.select(F.col("id").alias("post_id"), F.col("text_content").alias("raw_body"),
                        F.lit(True).alias("in_raw"))
-    lst_b = ingest.first_wins_dedup(flat_valid(listings)).select(
+    # Only labelled posts missing from the raw table need a listing body:
+    # their ids (found by a key-only anti-join) filter the listings before
+    # the first-version aggregation, which then runs on those posts alone.
+    need = ingest.missing_rows(consensus.select(F.col("post_id").alias("id")), raw, key="id")
+    wanted = listings.join(need, "id", "left_semi")
+    lst_b = ingest.first_wins_dedup(flat_valid(wanted)).select(
         F.col("id").alias("post_id"), F.col("text_content").alias("listing_body"))
     j = consensus.select("post_id", "label").join(raw_b, "post_id", "left").join(lst_b, "post_id", "left")
     body = F.when(F.col("in_raw"), F.col("raw_body")).otherwise(F.col("listing_body"))
