@@ -40,45 +40,95 @@ def append_unseen(spark: SparkSession, batch: DataFrame, path: str, schema: T.St
 
 
 def replace_stage(frame: DataFrame, path: str) -> DataFrame:
-    """Replace a staging folder with ``frame`` and read it back.
+    """Publish ``frame`` as the new version of a staging folder and read it back.
 
-    Reading the written files back cuts the lineage: later steps start from
-    the stage, not from a recomputation of the whole plan.
+    The stage is replaced logically, never deleted: each run writes the next
+    version folder under ``path`` (see :func:`replace_table`) and readers
+    take the newest committed one. Reading the written files back cuts the
+    lineage: later steps start from the stage, not from a recomputation.
     """
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    folder = replace_table(frame, path, "")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current version of a stage written by :func:`replace_stage`."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(current_version(spark, path, ""))
+
+
+def write_once(frame: DataFrame, path: str) -> bool:
+    """Write ``frame`` to ``path`` unless a committed write is already there.
+
+    For outputs that a replayed micro-batch would write again with the same
+    content: the replay finds the earlier commit and writes nothing; an
+    uncommitted attempt left by a crash is superseded by a fresh version.
+    Returns whether it wrote.
+    """
+    spark = frame.sparkSession
+    if _versions(spark, path, "", committed=True):
+        return False
+    replace_table(frame, path, "")
+    return True
+
+
+def committed_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The current version folder of every ``parent/<part>`` written with
+    :func:`write_once` or :func:`replace_stage`."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    out = []
+    for status in fs.listStatus(base):
+        if status.isDirectory():
+            part = f"{parent}/{status.getPath().getName()}"
+            if _versions(spark, part, "", committed=True):
+                out.append(current_version(spark, part, ""))
+    return out
+
+
+def _table_dir(root: str, name: str) -> str:
+    return f"{root}/{name}" if name else root
+
+
+def _versions(spark: SparkSession, root: str, name: str, committed: bool) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(_table_dir(root, name))
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    out = []
+    for status in fs.listStatus(base):
+        folder = status.getPath().getName()
+        if not folder.startswith("v=") or not folder[2:].isdigit():
+            continue
+        if committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        out.append(int(folder[2:]))
+    return sorted(out)
 
 
 def replace_table(frame: DataFrame, root: str, name: str) -> str:
     """Write a complete new version of a table and return its folder.
 
-    The new version goes to a fresh folder ``<root>/<name>/v=<n>`` and a
-    readers' pointer file is swapped only after the write succeeded, so a
-    reader never sees a partial table.
+    Versions are folders ``<root>/<name>/v=<n>``; a version counts once its
+    write has committed (its ``_SUCCESS`` marker exists), and readers take
+    the highest committed one. A reader therefore never sees a partial
+    table, a failed write leaves the previous version current, and nothing
+    is deleted or renamed.
     """
     spark = frame.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
-    fs = base.getFileSystem(conf)
-    version = 1
-    if fs.exists(base):
-        versions = [s.getPath().getName() for s in fs.listStatus(base) if s.getPath().getName().startswith("v=")]
-        version = 1 + max([int(v[2:]) for v in versions] or [0])
-    target = f"{root}/{name}/v={version}"
+    version = 1 + max(_versions(spark, root, name, committed=False) or [0])
+    target = f"{_table_dir(root, name)}/v={version}"
     frame.write.mode("errorifexists").parquet(target)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/CURRENT")
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/CURRENT.tmp-{version}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(f"v={version}\n", "utf-8"))
-    out.close()
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    fs.rename(tmp, pointer)
     return target
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str:
-    """Folder of the current version written by :func:`replace_table`."""
-    rows = spark.read.text(f"{root}/{name}/CURRENT").collect()
-    return f"{root}/{name}/{rows[0][0].strip()}"
+    """Folder of the newest committed version written by :func:`replace_table`."""
+    committed = _versions(spark, root, name, committed=True)
+    if not committed:
+        raise FileNotFoundError(f"no committed version of {name} under {root}")
+    return f"{_table_dir(root, name)}/v={committed[-1]}"

@@ -61,7 +61,10 @@ def _predictions(model: PipelineModel, feats: DataFrame) -> DataFrame:
 
 def train_classifier(annotations: DataFrame, raw: DataFrame, listings: DataFrame, scorer: Scorer,
                      model_path: str) -> DataFrame:
-    """Train on non-hold-out labelled posts, save the model, return hold-out predictions."""
+    """Train on non-hold-out labelled posts, save the model, return hold-out predictions.
+
+    ``model_path`` must not exist yet; an existing model is never replaced.
+    """
     labelled = labelled_bodies(annotations, raw, listings)
     feats = text_features(labelled, "post_id", "body", scorer).withColumn("label_index", _label_index())
     # Fitting iterates over the training rows and the hold-out is predicted
@@ -70,7 +73,7 @@ def train_classifier(annotations: DataFrame, raw: DataFrame, listings: DataFrame
     work_root(feats.sparkSession)
     feats = feats.checkpoint(eager=True)
     model = _pipeline().fit(feats.where(~is_hold_out()))
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     held = _predictions(model, feats.where(is_hold_out()))
     return held.select("post_id", "label", "predicted")
 

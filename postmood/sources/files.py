@@ -58,8 +58,9 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_text_csv(texts: DataFrame, path: str) -> None:
-    """Write a one-column text table as CSV in the dialect :func:`read_text_csv` reads."""
-    (texts.select("text").write.mode("overwrite").options(**CSV_OPTIONS)
+    """Write a one-column text table as CSV in the dialect :func:`read_text_csv`
+    reads, into a new folder (an existing one is an error, never replaced)."""
+    (texts.select("text").write.mode("errorifexists").options(**CSV_OPTIONS)
      .option("quoteAll", "false").csv(path))
 
 

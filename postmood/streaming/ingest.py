@@ -67,8 +67,9 @@ def incremental_ingest(spark: SparkSession, stream: DataFrame, communities: Data
     Per micro-batch: tracked rows -> quarantine -> first version per post
     -> append unseen to the raw table -> score raw minus analytics -> scored
     stage -> append unseen to the analytics table. Quarantine and scored
-    stage are written per epoch under ``stage_dir`` and replaced when an
-    epoch is replayed; the scored stage also keeps scoring to one pass.
+    stage are versioned per epoch under ``stage_dir`` (a replay publishes a
+    newer version, nothing is deleted); the scored stage also keeps scoring
+    to one pass.
     """
     loads.ensure_table(spark, raw_path, schemas.RAW_TABLE)
     loads.ensure_table(spark, analytics_path, schemas.ANALYTICS_TABLE)
@@ -77,7 +78,7 @@ def incremental_ingest(spark: SparkSession, stream: DataFrame, communities: Data
         ts = to_run_ts(run_ts)
         tracked = ingest.community_filter(batch, communities)
         flat = ingest.flatten_listings(tracked)
-        ingest.quarantine(flat).write.mode("overwrite").parquet(f"{stage_dir}/quarantine/epoch={epoch}")
+        loads.write_once(ingest.quarantine(flat), f"{stage_dir}/quarantine/epoch={epoch}")
         first = ingest.first_wins(ingest.valid_rows(flat))
         loads.append_unseen(spark, ingest.conform_raw(first, ts), raw_path, schemas.RAW_TABLE, "id")
         raw = loads.read_target(spark, raw_path, schemas.RAW_TABLE)
@@ -123,15 +124,16 @@ def new_posts_stream(spark: SparkSession, stream: DataFrame, seen_path: str, row
                      checkpoint: str) -> None:
     """Per micro-batch: rows read per listing file, and first rows of unseen posts.
 
-    Row counts are written per epoch (replaced if the epoch is replayed);
-    first rows are appended to the seen-ids table only for unseen ids.
+    Row counts are written once per epoch (a replayed epoch finds its
+    committed counts and writes nothing); first rows are appended to the
+    seen-ids table only for unseen ids.
     """
     seen_schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("batch_id", T.LongType())])
     loads.ensure_table(spark, seen_path, seen_schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        (batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
-         .write.mode("overwrite").parquet(f"{rows_dir}/epoch={epoch}"))
+        loads.write_once(batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows")),
+                         f"{rows_dir}/epoch={epoch}")
         first = ingest.first_wins(ingest.valid_rows(ingest.flatten_listings(batch)))
         seen = loads.read_target(spark, seen_path, seen_schema)
         ingest.insert_if_absent(first, seen, "id").select("id", "batch_id").write.mode("append").parquet(seen_path)
@@ -141,7 +143,9 @@ def new_posts_stream(spark: SparkSession, stream: DataFrame, seen_path: str, row
 
 def new_posts_view(spark: SparkSession, seen_path: str, rows_dir: str) -> DataFrame:
     """Per listing file: rows read (replays included) and posts it introduced."""
-    rows = spark.read.schema(BATCH_ROWS).parquet(rows_dir)
+    folders = loads.committed_folders(spark, rows_dir)
+    rows = (spark.read.schema(BATCH_ROWS).parquet(*folders) if folders
+            else spark.createDataFrame([], BATCH_ROWS))
     per_batch = rows.groupBy("batch_id").agg(F.sum("n_rows").alias("n_rows"))
     new = spark.read.parquet(seen_path).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_new"))
     return per_batch.join(new, "batch_id", "left").select(
