@@ -15,7 +15,8 @@ T0 = dt.datetime(2025, 3, 1, 2, 0, 0, 123456)
 
 
 def listing(spark, rows):
-    """Listing records: (id, selftext, author_name or None, edited, created_utc, batch, pos, score)."""
+    """Listing records made up for the tests, from
+    (id, selftext, author_name or None, edited, created_utc, batch, pos, score)."""
     data = []
     for (pid, body, author, edited, created, batch, pos, score) in rows:
         data.append((pid, "title " + str(pid), None if author is None else (author,), body, "u", score, 3,

@@ -226,6 +226,7 @@ def test_load_run_summary_accounts_for_every_row(t):
 
 
 def test_lexicon_check_on_made_up_entries(spark):
+    # Lexicon entries made up for the test, one per problem.
     lex = spark.createDataFrame(
         [("Good", 1.0, [1] * 10), (" pad", 1.0, [1] * 10), ("two words", 1.0, [1] * 10), ("good", 1.0, [1] * 10),
          ("huge", 5.0, [5] * 10), ("off", 1.0, [3] * 10), ("not", -1.0, [-1] * 10), ("fine", 2.0, [2] * 10)],
@@ -238,6 +239,7 @@ def test_lexicon_check_on_made_up_entries(spark):
 
 
 def test_keyword_sentiment_counts_each_post_once(spark):
+    # Posts made up for the test.
     rows = [("p1", "Release now, release!", 0.6, "Positive"), ("p2", "an error", -0.6, "Negative"),
             ("p3", "nothing here", 0.0, "Neutral")]
     a = spark.createDataFrame(rows, "post_id string, text_content string, sentiment_score double, "
@@ -370,6 +372,7 @@ def test_lexicon_coverage_and_unknown_tokens(t, sf001):
 
 
 def test_latest_post_snapshot_small_rows(spark):
+    """Listing rows and a prior snapshot made up for the test."""
     import datetime as dt
     from postmood import schemas
     t0 = dt.datetime(2025, 3, 1)
