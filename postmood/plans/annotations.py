@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postmood.functions import columns as fc
 from postmood.operators import ingest
 from postmood.operators.scoring import Scorer
-from postmood.plans.listings import flat_valid
+from postmood.plans.listings import first_versions
 from postmood.sources.tables import Tables
 
 VALID_LABELS = ("positive", "neutral", "negative")
@@ -114,7 +114,7 @@ def labelled_bodies(annotations: DataFrame, raw: DataFrame, listings: DataFrame)
     # the first-version aggregation, which then runs on those posts alone.
     need = ingest.missing_rows(consensus.select(F.col("post_id").alias("id")), raw, key="id")
     wanted = listings.join(need, "id", "left_semi")
-    lst_b = ingest.first_wins_dedup(flat_valid(wanted)).select(
+    lst_b = first_versions(wanted, cols=("text_content",)).select(
         F.col("id").alias("post_id"), F.col("text_content").alias("listing_body"))
     j = consensus.select("post_id", "label").join(raw_b, "post_id", "left").join(lst_b, "post_id", "left")
     body = F.when(F.col("in_raw"), F.col("raw_body")).otherwise(F.col("listing_body"))

@@ -175,9 +175,18 @@ def flat_valid(listings: DataFrame, keep: tuple[str, ...] = ingest.PROVENANCE) -
     return ingest.valid_rows(ingest.flatten_listings(listings, keep))
 
 
-def first_versions(listings: DataFrame, keep: tuple[str, ...] = ingest.PROVENANCE) -> DataFrame:
-    """First fetched version of every valid post, all flat columns."""
-    return ingest.first_wins(flat_valid(listings, keep))
+def first_versions(listings: DataFrame, keep: tuple[str, ...] = ingest.PROVENANCE,
+                   cols: tuple[str, ...] | None = None) -> DataFrame:
+    """First fetched version of every valid post.
+
+    ``cols`` names the columns a report needs besides the key and the
+    arrival order; only those travel through the deduplicating shuffle
+    (the ordering struct would otherwise keep every column, text included).
+    """
+    rows = flat_valid(listings, keep)
+    if cols is not None:
+        rows = rows.select("id", *ingest.ARRIVAL_ORDER, *[c for c in cols if c not in ("id", *ingest.ARRIVAL_ORDER)])
+    return ingest.first_wins(rows)
 
 
 # ---------------------------------------------------------------------------
@@ -186,7 +195,7 @@ def first_versions(listings: DataFrame, keep: tuple[str, ...] = ingest.PROVENANC
 
 def top_authors_per_community(listings: DataFrame, k: int = 10) -> DataFrame:
     """Most prolific non-NULL authors per community, by distinct posts."""
-    posts = first_versions(listings).where(F.col("author").isNotNull())
+    posts = first_versions(listings, cols=("community", "author")).where(F.col("author").isNotNull())
     counts = posts.groupBy("community", "author").agg(F.countDistinct("id").alias("n_posts"))
     ingest.raise_window_limit(listings.sparkSession, k)
     w = Window.partitionBy("community").orderBy(F.col("n_posts").desc(), F.col("author").asc())
@@ -196,7 +205,8 @@ def top_authors_per_community(listings: DataFrame, k: int = 10) -> DataFrame:
 
 def daily_post_volume(listings: DataFrame) -> DataFrame:
     """New posts per community and creation day, each post once."""
-    posts = first_versions(listings).where(F.col("created_at").isNotNull())
+    posts = first_versions(listings, cols=("community", "created_at", "text_content", "over_18")).where(
+        F.col("created_at").isNotNull())
     return posts.groupBy("community", fc.utc_date("created_at").alias("day")).agg(
         F.countDistinct("id").alias("n_posts"),
         fc.count_if(fc.body_passes("text_content")).alias("n_with_body"),
@@ -210,7 +220,7 @@ def _lag_seconds() -> F.Column:
 
 def ingest_lag_stats(listings: DataFrame, late_hours: int = 168) -> DataFrame:
     """Hours from creation to first fetch per community."""
-    posts = first_versions(listings).where(F.col("created_at").isNotNull())
+    posts = first_versions(listings, cols=("community", "created_at")).where(F.col("created_at").isNotNull())
     hours = _lag_seconds().cast("double") / F.lit(3600.0)
     return posts.groupBy("community").agg(
         F.count(F.lit(1)).alias("n_posts"),
@@ -222,7 +232,7 @@ def ingest_lag_stats(listings: DataFrame, late_hours: int = 168) -> DataFrame:
 
 def late_posts_report(listings: DataFrame, min_days: int = 7) -> DataFrame:
     """Posts whose first fetch came more than ``min_days`` days after creation."""
-    posts = first_versions(listings).where(F.col("created_at").isNotNull())
+    posts = first_versions(listings, cols=("community", "created_at")).where(F.col("created_at").isNotNull())
     lag = _lag_seconds()
     return posts.where(lag > F.lit(min_days * 86400)).select(
         "id", "community", "created_at", F.col("fetched_at").alias("first_fetched_at"),
@@ -302,7 +312,7 @@ def edit_activity(listings: DataFrame) -> DataFrame:
 
 def body_kind_summary(listings: DataFrame) -> DataFrame:
     """Posts per community by kind of body of their first fetched version."""
-    posts = first_versions(listings, keep=(*ingest.PROVENANCE, "selftext"))
+    posts = first_versions(listings, keep=(*ingest.PROVENANCE, "selftext"), cols=("community", "selftext"))
     s = F.col("selftext")
     kind = (F.when(s.isNull(), "missing").when(s == "", "link").when(s == "[deleted]", "deleted")
             .when(s == "[removed]", "removed").when(s.rlike(f"^{tx.WS}+$"), "blank")
@@ -423,7 +433,7 @@ def community_filter_at(spark, d):
 
 
 def newest_per_community_at(spark, d, n: int = 10000):
-    return ingest.newest_per_community(ingest.first_wins_dedup(flat_valid(_l(spark, d))), n)
+    return ingest.newest_per_community(first_versions(_l(spark, d), cols=("community", "created_at")), n)
 
 
 def top_authors_per_community_at(spark, d):

@@ -107,7 +107,7 @@ def load_run_summary(listings: DataFrame, communities: DataFrame, raw: DataFrame
         fc.count_if(~is_tracked).alias("n_untracked"),
         fc.count_if(is_tracked & F.col("reason").isNotNull()).alias("n_rejected"),
         fc.count_if(is_tracked & F.col("reason").isNull()).alias("n_valid"))
-    valid = flat.where(is_tracked & F.col("reason").isNull()).drop("reason", "is_tracked")
+    valid = flat.where(is_tracked & F.col("reason").isNull()).select("id", *ingest.ARRIVAL_ORDER, "text_content")
     first = ingest.first_wins(valid)
     known_ids = raw.select(F.col("id").alias("_rid"), F.lit(True).alias("_known"))
     marked = first.join(known_ids, first["id"] == known_ids["_rid"], "left")
