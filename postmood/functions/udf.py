@@ -66,8 +66,13 @@ def lexicon_file_factory(lexicon_path: str, alpha: float = 15.0) -> ScorerFactor
     def factory() -> TextScorer:
         import string
 
+        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
-        table = pq.read_table(lexicon_path.replace("file:", ""), columns=["token", "valence"])
+        # The path may name any file system pyarrow can reach (local, HDFS,
+        # object stores); each task reads the small lexicon once.
+        fs, where = pafs.FileSystem.from_uri(lexicon_path if "://" in lexicon_path
+                                             else "file://" + lexicon_path.replace("file:", ""))
+        table = pq.read_table(where, columns=["token", "valence"], filesystem=fs)
         valence = dict(zip(table.column("token").to_pylist(), table.column("valence").to_pylist()))
 
         def fn(text: str) -> float:
