@@ -116,3 +116,16 @@ def test_scorer_plan_stays_in_jvm_with_broadcast_lexicon(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_caller_supplied_scorer_runs_per_task(spark, sf001):
+    from postmood.functions.udf import apply_scorer, lexicon_file_factory
+    from postmood.sources.tables import table_path
+    factory = lexicon_file_factory(table_path(sf001, "lexicon"))
+    t = Tables(spark, sf001)
+    got = {r["id"]: r["sentiment_score"]
+           for r in apply_scorer(t.raw_posts.select("id", "text_content"), "text_content", factory).collect()}
+    fn = factory()
+    for r in t.raw_posts.select("id", "text_content").collect():
+        want = None if r["text_content"] is None else fn(r["text_content"])
+        assert (want is None and got[r["id"]] is None) or got[r["id"]] == pytest.approx(want, abs=1e-6)
