@@ -72,8 +72,6 @@ def flag_to_text(c: str | Column) -> Column:
     return col_(c).cast("int").cast("string")
 
 
-def round_half_up(c: str | Column, digits: int) -> Column:
-    return F.round(col_(c), digits)
 
 
 def pct(part: Column, whole: Column, digits: int = 2) -> Column:

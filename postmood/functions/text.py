@@ -43,10 +43,6 @@ def trimmed_ws(text: str | Column) -> Column:
     return F.regexp_replace(col_(text), f"^{WS}+|{WS}+$", "")
 
 
-def split_tokens(text: str | Column) -> Column:
-    """Array of raw tokens; ``[]`` for empty or blank text, NULL for NULL."""
-    t = trimmed_ws(text)
-    return F.when(t == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(t, f"{WS}+"))
 
 
 def raw_tokens(text: str | Column) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 
@@ -70,13 +69,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by local file APIs."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -107,11 +99,3 @@ def logical_run_ts(frame: DataFrame, column: str) -> str:
     """
     day = frame.agg(F.date_add(F.to_date(F.max(column)), 1).cast("string").alias("d")).first()["d"]
     return f"{day or '1970-01-01'} 00:00:00"
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}

@@ -94,3 +94,11 @@ def test_replace_table_publishes_whole_versions(spark, tmp_path):
     assert spark.read.parquet(loads.current_version(spark, root, "t")).count() == 3
     loads.replace_table(two, root, "t")
     assert spark.read.parquet(loads.current_version(spark, root, "t")).count() == 5
+
+
+def test_stage_versions_are_published_not_replaced(spark, tmp_path):
+    stage = str(tmp_path / "stage")
+    loads.replace_stage(spark.range(2), stage)
+    loads.replace_stage(spark.range(7), stage)
+    assert loads.read_stage(spark, stage).count() == 7
+    assert spark.read.parquet(f"{stage}/v=1").count() == 2
