@@ -48,4 +48,5 @@ ORACLES: dict[str, str] = {
     "negative_spike_days": dashboard.NEGATIVE_SPIKE_DAYS_SQL,
     "engagement_correlation": dashboard.ENGAGEMENT_CORRELATION_SQL,
     "raw_analytics_reconciliation": tables_audit.RAW_ANALYTICS_RECONCILIATION_SQL,
+    "load_run_summary": tables_audit.LOAD_RUN_SUMMARY_SQL,
 }

@@ -37,6 +37,30 @@ UNION ALL SELECT post_id, 'should_not_be_scored' FROM j WHERE in_a AND in_raw AN
 UNION ALL SELECT post_id, 'field_mismatch' FROM j WHERE in_a AND in_raw AND differs"""
 
 
+LOAD_RUN_SUMMARY_SQL = """
+WITH l AS (SELECT *, COALESCE(community IN (SELECT community FROM communities WHERE tracked), FALSE) AS trk
+           FROM listings),
+     f AS (SELECT id, trk, CASE WHEN selftext <> '' THEN selftext END AS body,
+                  date_trunc('second', fetched_at) AS fa, batch_id, listing_pos,
+                  (id IS NULL OR length(id) > 50 OR COALESCE(length(community), 0) > 100
+                   OR COALESCE(length(author.name), 0) > 100) AS rejected
+           FROM l),
+     v AS (SELECT * FROM f WHERE trk AND NOT rejected),
+     firsts AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY fa, batch_id, listing_pos) AS rn
+                               FROM v) WHERE rn = 1),
+     newf AS (SELECT id, body FROM firsts WHERE NOT EXISTS (SELECT 1 FROM raw_posts r WHERE r.id = firsts.id)),
+     after AS (SELECT id, text_content AS body FROM raw_posts UNION ALL SELECT id, body FROM newf),
+     todo AS (SELECT id FROM after WHERE body IS NOT NULL AND length(body) > 20
+                AND NOT EXISTS (SELECT 1 FROM analytics_posts a WHERE a.post_id = after.id))
+SELECT (SELECT COUNT(*) FROM listings) AS n_read,
+       (SELECT COUNT(*) FROM l WHERE NOT trk) AS n_untracked,
+       (SELECT COUNT(*) FROM f WHERE trk AND rejected) AS n_rejected,
+       (SELECT COUNT(*) FROM v) - (SELECT COUNT(*) FROM firsts) AS n_batch_repeats,
+       (SELECT COUNT(*) FROM firsts) - (SELECT COUNT(*) FROM newf) AS n_known,
+       (SELECT COUNT(*) FROM newf) AS n_raw_inserted,
+       (SELECT COUNT(*) FROM todo) AS n_analytics_inserted"""
+
+
 def raw_analytics_reconciliation(raw: DataFrame, analytics: DataFrame) -> DataFrame:
     """Every (post_id, status) where the two tables disagree."""
     r = raw.select(F.col("id").alias("post_id"), F.lit(True).alias("in_raw"),
