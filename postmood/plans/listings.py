@@ -152,6 +152,26 @@ WITH f AS (SELECT id, community, selftext, over_18, created_utc, author.name AS
      k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY fa, batch_id, listing_pos) AS rn FROM f),
      p AS (SELECT *, to_timestamp(trunc(created_utc)) AS created_at FROM k WHERE rn = 1)"""
 
+LATEST_POST_SNAPSHOT_SQL = _FLAT_SQL + """,
+     lat AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY fetched_at DESC, batch_id DESC,
+                                                        listing_pos DESC) AS z FROM valid) WHERE z = 1),
+     j AS (SELECT COALESCE(r.id, l.id) AS id, r.id IS NOT NULL AS in_prior,
+                  l.id IS NOT NULL AND (r.id IS NULL OR COALESCE(l.fetched_at > r.fetched_at, FALSE)) AS pick,
+                  r.community AS r_community, r.created_at AS r_created, r.score AS r_score,
+                  r.num_comments AS r_comments, r.upvote_ratio AS r_ratio, r.edited AS r_edited,
+                  r.fetched_at AS r_fetched, l.score AS l_score, l.num_comments AS l_comments,
+                  l.upvote_ratio AS l_ratio, l.edited AS l_edited, l.fetched_at AS l_fetched
+           FROM raw_posts r FULL JOIN lat l ON l.id = r.id)
+SELECT j.id,
+       CASE WHEN in_prior THEN r_community ELSE f.community END AS community,
+       CASE WHEN in_prior THEN r_created ELSE f.created_at END AS created_at,
+       CASE WHEN pick THEN l_score ELSE r_score END AS score,
+       CASE WHEN pick THEN l_comments ELSE r_comments END AS num_comments,
+       CASE WHEN pick THEN CAST(l_ratio AS DECIMAL(5,2)) ELSE r_ratio END AS upvote_ratio,
+       CASE WHEN pick THEN l_edited ELSE r_edited END AS edited,
+       CASE WHEN pick THEN l_fetched ELSE r_fetched END AS fetched_at
+FROM j LEFT JOIN firsts f ON f.id = j.id"""
+
 DAILY_POST_VOLUME_SQL = _FIRST_VERSIONS_SQL + """
 SELECT community, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(DISTINCT id) AS n_posts,
        COUNT(*) FILTER (WHERE selftext <> '' AND length(selftext) > 20) AS n_with_body,

@@ -49,4 +49,6 @@ ORACLES: dict[str, str] = {
     "engagement_correlation": dashboard.ENGAGEMENT_CORRELATION_SQL,
     "raw_analytics_reconciliation": tables_audit.RAW_ANALYTICS_RECONCILIATION_SQL,
     "load_run_summary": tables_audit.LOAD_RUN_SUMMARY_SQL,
+    "author_community_overlap": tables_audit.AUTHOR_COMMUNITY_OVERLAP_SQL,
+    "latest_post_snapshot": listings.LATEST_POST_SNAPSHOT_SQL,
 }

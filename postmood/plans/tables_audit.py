@@ -61,6 +61,17 @@ SELECT (SELECT COUNT(*) FROM listings) AS n_read,
        (SELECT COUNT(*) FROM todo) AS n_analytics_inserted"""
 
 
+AUTHOR_COMMUNITY_OVERLAP_SQL = """
+WITH p AS (SELECT DISTINCT author, community FROM raw_posts WHERE author IS NOT NULL),
+     s AS (SELECT community, COUNT(*) AS n FROM p GROUP BY community),
+     sh AS (SELECT a.community AS ca, b.community AS cb, COUNT(*) AS n_shared
+            FROM p a JOIN p b ON a.author = b.author AND a.community < b.community
+            GROUP BY 1, 2 HAVING COUNT(*) >= 5)
+SELECT ca AS community_a, cb AS community_b, n_shared,
+       ROUND(n_shared * 1.0 / (sa.n + sb.n - n_shared), 4) AS jaccard
+FROM sh JOIN s sa ON sa.community = ca JOIN s sb ON sb.community = cb"""
+
+
 def raw_analytics_reconciliation(raw: DataFrame, analytics: DataFrame) -> DataFrame:
     """Every (post_id, status) where the two tables disagree."""
     r = raw.select(F.col("id").alias("post_id"), F.lit(True).alias("in_raw"),
