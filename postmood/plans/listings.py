@@ -52,7 +52,7 @@ FROM d GROUP BY batch_id HAVING SUM(copies) > COUNT(*)"""
 # below. White space is the same set the tokenizer splits on.
 _WS_RE2 = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
-_FLAT_SQL = """
+FLAT_LISTINGS_SQL = """
 WITH e AS (SELECT *, CASE WHEN lower(trim(edited)) = 'true' THEN 1.0
                           ELSE TRY_CAST(trim(edited) AS DOUBLE) END AS e_num FROM listings),
      flat AS (
@@ -71,7 +71,7 @@ WITH e AS (SELECT *, CASE WHEN lower(trim(edited)) = 'true' THEN 1.0
                                        ORDER BY fetched_at, batch_id, listing_pos) AS rn FROM valid)
                 WHERE rn = 1)"""
 
-CONFORM_RAW_ROWS_SQL = _FLAT_SQL + """
+CONFORM_RAW_ROWS_SQL = FLAT_LISTINGS_SQL + """
 SELECT id, community, post_type, title, author, text_content, url, score, num_comments,
        CAST(upvote_ratio AS DECIMAL(5,2)) AS upvote_ratio,
        CASE WHEN over_18 THEN '1' WHEN NOT over_18 THEN '0' END AS over_18,
@@ -80,40 +80,40 @@ SELECT id, community, post_type, title, author, text_content, url, score, num_co
         FROM listings) AS etl_insert_date
 FROM valid"""
 
-FLATTEN_POSTS_SQL = _FLAT_SQL + """
+FLATTEN_POSTS_SQL = FLAT_LISTINGS_SQL + """
 SELECT id, community, post_type, title, author, text_content, url, score, num_comments, upvote_ratio,
        over_18, edited, created_at, fetched_at FROM flat"""
 
-QUARANTINE_BAD_LISTINGS_SQL = _FLAT_SQL + """
+QUARANTINE_BAD_LISTINGS_SQL = FLAT_LISTINGS_SQL + """
 SELECT batch_id, listing_pos, id,
        CASE WHEN id IS NULL THEN 'null_id' WHEN length(id) > 50 THEN 'long_id' ELSE 'long_value' END AS reason
 FROM flat WHERE id IS NULL OR length(id) > 50 OR COALESCE(length(community), 0) > 100
              OR COALESCE(length(author), 0) > 100"""
 
-FIRST_WINS_DEDUP_SQL = _FLAT_SQL + """
+FIRST_WINS_DEDUP_SQL = FLAT_LISTINGS_SQL + """
 SELECT id, community, title, text_content, score, num_comments, edited, created_at, fetched_at,
        batch_id, listing_pos FROM firsts"""
 
-INSERT_IF_ABSENT_SQL = _FLAT_SQL + """
+INSERT_IF_ABSENT_SQL = FLAT_LISTINGS_SQL + """
 SELECT id, community, title, text_content, score, num_comments, edited, created_at, fetched_at,
        batch_id, listing_pos FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM raw_posts r WHERE r.id = f.id)"""
 
 COMMUNITY_FILTER_SQL = """
 SELECT * FROM listings WHERE community IN (SELECT community FROM communities WHERE tracked)"""
 
-NEWEST_PER_COMMUNITY_SQL = _FLAT_SQL + """
+NEWEST_PER_COMMUNITY_SQL = FLAT_LISTINGS_SQL + """
 SELECT community, id, created_at, rank FROM (
   SELECT community, id, created_at, CAST(ROW_NUMBER() OVER (PARTITION BY community
          ORDER BY created_at DESC NULLS LAST, id) AS INTEGER) AS rank FROM firsts) WHERE rank <= 10000"""
 
-INGEST_LAG_STATS_SQL = _FLAT_SQL + """,
+INGEST_LAG_STATS_SQL = FLAT_LISTINGS_SQL + """,
      lag AS (SELECT community, (epoch(fetched_at) - epoch(created_at)) / 3600.0 AS h
              FROM firsts WHERE created_at IS NOT NULL)
 SELECT community, COUNT(*) AS n_posts, ROUND(AVG(h), 2) AS avg_lag_hours, ROUND(MAX(h), 2) AS max_lag_hours,
        COUNT(*) FILTER (WHERE h > 168) AS n_late
 FROM lag GROUP BY community"""
 
-SCORE_GROWTH_SQL = _FLAT_SQL + """,
+SCORE_GROWTH_SQL = FLAT_LISTINGS_SQL + """,
      o AS (SELECT id, score, num_comments, batch_id,
                   ROW_NUMBER() OVER (PARTITION BY id ORDER BY fetched_at, batch_id, listing_pos) AS a,
                   ROW_NUMBER() OVER (PARTITION BY id ORDER BY fetched_at DESC, batch_id DESC,
@@ -125,7 +125,7 @@ SELECT id, COUNT(DISTINCT batch_id) AS n_fetches,
        MAX(score) FILTER (WHERE z = 1) - MAX(score) FILTER (WHERE a = 1) AS vote_growth
 FROM o GROUP BY id HAVING COUNT(DISTINCT batch_id) >= 2"""
 
-EDIT_ACTIVITY_SQL = _FLAT_SQL + """,
+EDIT_ACTIVITY_SQL = FLAT_LISTINGS_SQL + """,
      p AS (SELECT community, id,
                   MAX(edited) FILTER (WHERE edited > TIMESTAMPTZ '1970-01-01 00:00:01+00') AS t,
                   MIN(created_at) AS c FROM valid GROUP BY community, id)
@@ -134,7 +134,7 @@ SELECT community, COUNT(*) AS n_posts, COUNT(t) AS n_edited,
        ROUND(AVG((epoch_us(t) - epoch_us(c)) / 60000000.0), 2) AS avg_minutes_to_edit
 FROM p GROUP BY community"""
 
-BODY_KIND_SUMMARY_SQL = _FLAT_SQL + """
+BODY_KIND_SUMMARY_SQL = FLAT_LISTINGS_SQL + """
 SELECT community, CASE WHEN selftext IS NULL THEN 'missing' WHEN selftext = '' THEN 'link'
                        WHEN selftext = '[deleted]' THEN 'deleted' WHEN selftext = '[removed]' THEN 'removed'
                        WHEN regexp_full_match(selftext, '""" + _WS_RE2 + """+') THEN 'blank'
@@ -152,7 +152,7 @@ WITH f AS (SELECT id, community, selftext, over_18, created_utc, author.name AS
      k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY fa, batch_id, listing_pos) AS rn FROM f),
      p AS (SELECT *, to_timestamp(trunc(created_utc)) AS created_at FROM k WHERE rn = 1)"""
 
-LATEST_POST_SNAPSHOT_SQL = _FLAT_SQL + """,
+LATEST_POST_SNAPSHOT_SQL = FLAT_LISTINGS_SQL + """,
      lat AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY fetched_at DESC, batch_id DESC,
                                                         listing_pos DESC) AS z FROM valid) WHERE z = 1),
      j AS (SELECT COALESCE(r.id, l.id) AS id, r.id IS NOT NULL AS in_prior,
