@@ -5,7 +5,7 @@ by query name. Each runs over the tables registered as views under their
 names.
 """
 
-from postmood.plans import annotations, dashboard, etl, listings, tables_audit
+from postmood.plans import annotations, dashboard, etl, listings, scorer_views, tables_audit
 
 ORACLES: dict[str, str] = {
     "sentiment_distribution": dashboard.SENTIMENT_DISTRIBUTION_SQL,
@@ -51,4 +51,5 @@ ORACLES: dict[str, str] = {
     "load_run_summary": tables_audit.LOAD_RUN_SUMMARY_SQL,
     "author_community_overlap": tables_audit.AUTHOR_COMMUNITY_OVERLAP_SQL,
     "latest_post_snapshot": listings.LATEST_POST_SNAPSHOT_SQL,
+    "lexicon_check": scorer_views.LEXICON_CHECK_SQL,
 }
