@@ -52,3 +52,25 @@ def test_scoring_shuffles_documents_once_and_stays_in_jvm(spark, sf001):
 def test_aggregations_combine_map_side(spark, sf001):
     plan = planned(dashboard.community_summary(Tables(spark, sf001).analytics_posts))
     assert plan.count("HashAggregate") >= 2 and "partial_count" in plan
+
+
+def test_large_batches_fall_back_to_shuffled_joins_with_equal_results(spark, sf001):
+    t = Tables(spark, sf001)
+    batch = ingest.first_wins_dedup(listings.flat_valid(t.listings))
+    small = ingest.insert_if_absent(batch, t.raw_posts)
+    large = ingest.insert_if_absent(batch, t.raw_posts, max_broadcast_keys=1)
+    # Beyond the checked bound no broadcast is requested: with the planner's
+    # own size-based broadcasting off, the join is a shuffled one.
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = planned(ingest.insert_if_absent(batch, t.raw_posts, max_broadcast_keys=1))
+    finally:
+        spark.conf.set(key, before)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert sorted(r["id"] for r in small.collect()) == sorted(r["id"] for r in large.collect())
+    raw = t.raw_posts.where(fc.body_passes("text_content"))
+    a = ingest.missing_rows(raw, t.analytics_posts, key="id", target_key="post_id")
+    b = ingest.missing_rows(raw, t.analytics_posts, key="id", target_key="post_id", max_broadcast_keys=1)
+    assert sorted(r["id"] for r in a.collect()) == sorted(r["id"] for r in b.collect())
