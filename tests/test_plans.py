@@ -74,3 +74,8 @@ def test_large_batches_fall_back_to_shuffled_joins_with_equal_results(spark, sf0
     a = ingest.missing_rows(raw, t.analytics_posts, key="id", target_key="post_id")
     b = ingest.missing_rows(raw, t.analytics_posts, key="id", target_key="post_id", max_broadcast_keys=1)
     assert sorted(r["id"] for r in a.collect()) == sorted(r["id"] for r in b.collect())
+
+
+def test_listing_limit_is_applied_before_the_shuffle(spark, sf001):
+    plan = planned(listings.newest_per_community_at(spark, sf001))
+    assert "WindowGroupLimit" in plan and "10000, Partial" in plan
