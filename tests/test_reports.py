@@ -394,3 +394,11 @@ def test_latest_post_snapshot_small_rows(spark):
     assert out["new"]["score"] == 7 and out["new"]["community"] == "c"
     assert str(out["new"]["upvote_ratio"]) == "0.25"
     assert out["stale"]["score"] == 3
+
+
+def test_sample_share_within_two_points_when_sampling(spark, data_root):
+    a = Tables(spark, f"{data_root}/sf0.1").analytics_posts
+    exact = {r["sentiment_score_flag"]: r["pct"] for r in dashboard.sentiment_distribution(a).collect()}
+    est = {r["sentiment_score_flag"]: r["pct_est"] for r in dashboard.approx_sentiment_share(a, seed=5, m=3000).collect()}
+    assert set(est) <= set(exact)
+    assert all(abs(est[k] - exact[k]) <= 2.0 for k in est)
