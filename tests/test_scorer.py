@@ -129,3 +129,18 @@ def test_caller_supplied_scorer_runs_per_task(spark, sf001):
     for r in t.raw_posts.select("id", "text_content").collect():
         want = None if r["text_content"] is None else fn(r["text_content"])
         assert (want is None and got[r["id"]] is None) or got[r["id"]] == pytest.approx(want, abs=1e-6)
+
+
+def test_hot_text_in_a_third_of_rows_keeps_every_row(spark, toy_scorer):
+    # Texts made up for the test: one marker text fills a third of the rows.
+    rows = [("[deleted]",)] * 300 + [("good day",)] * 5 + [(f"post {i} is bad",) for i in range(590)] \
+        + [(None,)] * 3 + [("",)] * 2
+    df = spark.createDataFrame(rows, "text string").repartition(7)
+    out = toy_scorer.score_column(df, "text")
+    counts = {r["text"]: (r["n"], r["s"]) for r in
+              out.groupBy("text").agg(F.count(F.lit(1)).alias("n"), F.max("sentiment_score").alias("s")).collect()}
+    assert out.count() == len(rows)
+    assert counts["[deleted]"] == (300, 0.0)
+    assert counts[None] == (3, None)
+    assert counts["good day"][0] == 5 and counts["good day"][1] == pytest.approx(0.4588, abs=1e-4)
+    assert counts["post 1 is bad"][1] == pytest.approx(-0.4588, abs=1e-4)
