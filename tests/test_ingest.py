@@ -106,3 +106,12 @@ def test_newest_per_community_ties_and_nulls(spark):
                                "community string, id string, created_at timestamp")
     out = [(r["id"], r["rank"]) for r in ingest.newest_per_community(df, 3).orderBy("rank").collect()]
     assert out == [("a", 1), ("b", 2), ("y", 3)]
+
+
+def test_first_wins_with_a_hot_key_in_a_third_of_rows(spark):
+    rows = [("hot", f"v{b}", "x", "false", 1.0, b, p, b * 10 + p) for b in range(1, 31) for p in range(10)]
+    rows += [(f"k{i}", "b", "x", "false", 1.0, 40 + i % 5, i, i) for i in range(600)]
+    flat = ingest.valid_rows(ingest.flatten_listings(listing(spark, rows).repartition(9)))
+    out = {r["id"]: r for r in ingest.first_wins_dedup(flat).collect()}
+    assert len(out) == 601
+    assert out["hot"]["batch_id"] == 1 and out["hot"]["listing_pos"] == 0 and out["hot"]["score"] == 10
