@@ -142,6 +142,16 @@ SELECT community, COUNT(*) AS n_posts,
 FROM a GROUP BY community HAVING COUNT(*) >= 30"""
 
 
+SENTIMENT_BY_BODY_LENGTH_SQL = """
+WITH a AS (SELECT *, CAST(pow(2, floor(log2(length(text_content)))) AS BIGINT) AS b
+           FROM analytics_posts WHERE length(text_content) > 0)
+SELECT b AS length_from, 2 * b - 1 AS length_to, COUNT(*) AS n_posts,
+       ROUND(AVG(CAST(sentiment_score AS DOUBLE)), 4) AS avg_sentiment,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE sentiment_score_flag = 'Positive') / COUNT(*), 2) AS pct_positive,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE sentiment_score_flag = 'Negative') / COUNT(*), 2) AS pct_negative
+FROM a GROUP BY b"""
+
+
 def _score():
     return F.col("sentiment_score")
 

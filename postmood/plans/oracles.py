@@ -52,4 +52,5 @@ ORACLES: dict[str, str] = {
     "author_community_overlap": tables_audit.AUTHOR_COMMUNITY_OVERLAP_SQL,
     "latest_post_snapshot": listings.LATEST_POST_SNAPSHOT_SQL,
     "lexicon_check": scorer_views.LEXICON_CHECK_SQL,
+    "sentiment_by_body_length": dashboard.SENTIMENT_BY_BODY_LENGTH_SQL,
 }
