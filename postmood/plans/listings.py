@@ -172,6 +172,20 @@ SELECT j.id,
        CASE WHEN pick THEN l_fetched ELSE r_fetched END AS fetched_at
 FROM j LEFT JOIN firsts f ON f.id = j.id"""
 
+RISING_POSTS_SQL = FLAT_LISTINGS_SQL + """,
+     pb AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id, batch_id ORDER BY fetched_at, listing_pos) AS r
+                           FROM valid WHERE score IS NOT NULL) WHERE r = 1),
+     st AS (SELECT id, community, fetched_at, score,
+                   LAG(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at, batch_id) AS pa,
+                   LAG(score) OVER (PARTITION BY id ORDER BY fetched_at, batch_id) AS ps FROM pb),
+     pp AS (SELECT id, MIN(community) AS community, COUNT(*) AS n_fetches,
+                   MAX(CASE WHEN epoch(fetched_at) - epoch(pa) > 0
+                            THEN (score - ps) / ((epoch(fetched_at) - epoch(pa)) / 3600.0) END) AS m
+            FROM st GROUP BY id)
+SELECT community, rank, id, ROUND(m, 2) AS max_votes_per_hour, n_fetches FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY community ORDER BY m DESC, id) AS INTEGER) AS rank
+  FROM pp WHERE m IS NOT NULL) WHERE rank <= 10"""
+
 DAILY_POST_VOLUME_SQL = _FIRST_VERSIONS_SQL + """
 SELECT community, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(DISTINCT id) AS n_posts,
        COUNT(*) FILTER (WHERE selftext <> '' AND length(selftext) > 20) AS n_with_body,

@@ -53,4 +53,5 @@ ORACLES: dict[str, str] = {
     "latest_post_snapshot": listings.LATEST_POST_SNAPSHOT_SQL,
     "lexicon_check": scorer_views.LEXICON_CHECK_SQL,
     "sentiment_by_body_length": dashboard.SENTIMENT_BY_BODY_LENGTH_SQL,
+    "rising_posts": listings.RISING_POSTS_SQL,
 }
