@@ -87,7 +87,7 @@ def pii_spans(text: Column) -> Column:
     kind, then by position. NULL counts as an empty text."""
     text = F.coalesce(text, F.lit(""))
     score = lambda alone, right, more: F.lit(alone) + F.when(right, more).otherwise(0.0)
-    return F.concat(
+    return F.when(text.rlike("[0-9@]"), F.concat(
         _matches(text, "email", EMAIL, "@"),
         F.filter(_matches(text, "ip", IP, r"[0-9]\.[0-9]"), lambda s: _is_ip(s["value"])),
         F.filter(_matches(text, "card", CARD, "[0-9][0-9 -]{14}"), lambda s: F.length(_digits(s["value"])).between(16, 19)
@@ -96,8 +96,8 @@ def pii_spans(text: Column) -> Column:
         F.filter(_matches(text, "iban", IBAN, "[A-Z]{2}[0-9]{2}"), lambda s:
                  score(0.1, _is_iban(s["value"]), 0.5) + score(0.0, _told(text, s, IBAN_WORDS), 0.3) >= MIN_SCORE),
         F.filter(_matches(text, "social", SOCIAL, "[0-9]{3}-[0-9]{2}-"), lambda s: score(0.3, _told(text, s, SOCIAL_WORDS), 0.4) >= MIN_SCORE),
-        F.filter(_matches(text, "secret", SECRET, "[A-Za-z0-9]{16}"), lambda s: score(0.3, _told(text, s, SECRET_WORDS), 0.4) >= MIN_SCORE),
-    )
+        F.filter(_matches(text, "secret", SECRET, "[0-9][A-Za-z]|[A-Za-z][0-9]"), lambda s: score(0.3, _told(text, s, SECRET_WORDS), 0.4) >= MIN_SCORE),
+    )).otherwise(F.array().cast(_SPANS))
 
 
 def masked(text: Column, spans: Column) -> Column:
