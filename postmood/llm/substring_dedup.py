@@ -24,6 +24,8 @@ from postmood.llm.common import read_documents, text_bytes
 
 WINDOW = 13
 ANCHOR = 5
+#: Equal texts have equal names.
+NAME = "xxhash64(text)"
 
 
 def anchors(hashes: np.ndarray, window: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -37,29 +39,33 @@ def anchors(hashes: np.ndarray, window: int, size: int) -> tuple[np.ndarray, np.
     return runs, choice + np.arange(len(choice))
 
 
-def _flat(batch: pa.RecordBatch, found: list[np.ndarray], name: str) -> pa.RecordBatch:
-    """One row for each number found in each text, with the text's id."""
+def _flat(batch: pa.RecordBatch, found: list[np.ndarray], key: str, name: str) -> pa.RecordBatch:
+    """One row for each number found in each text, with the text's key."""
     rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
     values = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
-    return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(values)], names=["doc_id", name])
+    return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(values)], names=[key, name])
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW, size: int = ANCHOR) -> DataFrame:
+def repeated_windows(docs: DataFrame, firsts: DataFrame, window: int = WINDOW, size: int = ANCHOR) -> DataFrame:
     """(doc_id, repeats): hashes of the windows of a document that also start
-    in a document with a smaller id. Documents without any are left out."""
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    in a document with a smaller id. Documents without any are left out.
 
+    ``firsts`` has the smallest id (first) of every text (name). Copies of a
+    text are seen only once, and only the first of them is searched.
+    """
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for text in text_bytes(batch.column(1)):
                 runs, chosen = anchors(W.words(text)[2], window, size)
                 found.append(np.unique(runs[np.unique(chosen)]))
-            yield _flat(batch, found, "anchor")
+            yield _flat(batch, found, "name", "anchor")
 
-    seeds = docs.mapInArrow(find_anchors, "doc_id long, anchor long")
-    shared = seeds.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("anchor")
-    seeded = seeds.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("seeds"))
+    # Dealt by key once; the groups and the join back read the same shuffle.
+    seeds = docs.select(F.expr(NAME).alias("name"), "text").mapInArrow(find_anchors, "name long, anchor long").repartition("anchor")
+    shared = seeds.groupBy("anchor").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a < b").select("anchor")
+    seeded = (seeds.join(shared, "anchor").groupBy("name").agg(F.collect_set("anchor").alias("seeds"))
+              .join(firsts, "name").select(F.col("first").alias("doc_id"), "seeds"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,9 +75,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, size: int = ANCHOR)
                 runs, chosen = anchors(hashes, window, size)
                 near = np.isin(runs[chosen], seeds.values.to_numpy().view(np.uint64))
                 found.append(np.unique(W.windows(hashes, window)[near]))
-            yield _flat(batch, found, "window")
+            yield _flat(batch, found, "doc_id", "window")
 
-    extended = docs.join(seeded, "doc_id").select("doc_id", "text", "seeds").mapInArrow(extend, "doc_id long, window long")
+    extended = (docs.join(seeded, "doc_id").select("doc_id", "text", "seeds")
+                .mapInArrow(extend, "doc_id long, window long").repartition("window"))
     origin = extended.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("window", "first")
     return extended.join(origin, "window").where("first < doc_id").groupBy("doc_id").agg(F.collect_set("window").alias("repeats"))
 
@@ -86,15 +93,21 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, keep_text: bool = True)
     others; rows that share an id don't count as earlier than each other.
     """
     docs = docs.select("doc_id", "text")
-    repeats = repeated_windows(docs, window)
+    known = docs.where("doc_id is not null")
+    named = known.select("doc_id", F.expr(NAME).alias("name"))
+    firsts = named.groupBy("name").agg(F.min("doc_id").alias("first"))
+    copies = named.join(firsts, "name").where("first < doc_id").groupBy("doc_id").agg(F.collect_set("name").alias("copies"))
+    repeats = repeated_windows(known, firsts, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, sums, texts = [], [], [], []
-            for text, repeats in zip(text_bytes(batch.column(1)), batch.column(2)):
+            for text, repeats, copy in zip(text_bytes(batch.column(1)), batch.column(2), batch.column(3).to_pylist()):
                 kept = text.tobytes().split()
                 counts.append(len(kept))
-                if repeats.is_valid:
+                if copy and len(kept) >= window:
+                    kept = []
+                elif repeats.is_valid:
                     again = np.isin(W.windows(W.words(text)[2], window), repeats.values.to_numpy().view(np.uint64))
                     gone = W.covered(np.flatnonzero(again), window, len(kept)).tolist()
                     kept = [word for word, drop in zip(kept, gone) if not drop]
@@ -110,7 +123,10 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, keep_text: bool = True)
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     columns = "doc_id long, n_words long, n_removed long, kept_sha256 string" + (", text string" if keep_text else "")
-    return docs.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats").mapInArrow(run, columns)
+    judged = (known.join(repeats, "doc_id", "left").join(copies, "doc_id", "left")
+              .select("doc_id", "text", "repeats", F.array_contains("copies", F.expr(NAME)).alias("copy")))
+    nameless = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<long>").alias("repeats"), F.lit(False).alias("copy"))
+    return judged.union(nameless).mapInArrow(run, columns)
 
 
 def substring_dedup_at(spark: SparkSession, tables_dir: str) -> DataFrame:
