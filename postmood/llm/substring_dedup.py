@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postmood.llm import words as W
@@ -61,10 +61,11 @@ def repeated_windows(docs: DataFrame, firsts: DataFrame, window: int = WINDOW, s
                 found.append(np.unique(runs[np.unique(chosen)]))
             yield _flat(batch, found, "name", "anchor")
 
-    # Dealt by key once; the groups and the join back read the same shuffle.
-    seeds = docs.select(F.expr(NAME).alias("name"), "text").mapInArrow(find_anchors, "name long, anchor long").repartition("anchor")
-    shared = seeds.groupBy("anchor").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a < b").select("anchor")
-    seeded = (seeds.join(shared, "anchor").groupBy("name").agg(F.collect_set("anchor").alias("seeds"))
+    # One shuffle by anchor tells which anchors several texts have.
+    of_anchor = Window.partitionBy("anchor")
+    seeds = (docs.select(F.expr(NAME).alias("name"), "text").mapInArrow(find_anchors, "name long, anchor long")
+             .select("name", "anchor", F.min("name").over(of_anchor).alias("a"), F.max("name").over(of_anchor).alias("b")).where("a < b"))
+    seeded = (seeds.groupBy("name").agg(F.collect_set("anchor").alias("seeds"))
               .join(firsts, "name").select(F.col("first").alias("doc_id"), "seeds"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,10 +78,9 @@ def repeated_windows(docs: DataFrame, firsts: DataFrame, window: int = WINDOW, s
                 found.append(np.unique(W.windows(hashes, window)[near]))
             yield _flat(batch, found, "doc_id", "window")
 
-    extended = (docs.join(seeded, "doc_id").select("doc_id", "text", "seeds")
-                .mapInArrow(extend, "doc_id long, window long").repartition("window"))
-    origin = extended.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("window", "first")
-    return extended.join(origin, "window").where("first < doc_id").groupBy("doc_id").agg(F.collect_set("window").alias("repeats"))
+    extended = docs.join(seeded, "doc_id").select("doc_id", "text", "seeds").mapInArrow(extend, "doc_id long, window long")
+    first = F.min("doc_id").over(Window.partitionBy("window")).alias("first")
+    return extended.select("doc_id", "window", first).where("first < doc_id").groupBy("doc_id").agg(F.collect_set("window").alias("repeats"))
 
 
 def drop_repeats(docs: DataFrame, window: int = WINDOW, keep_text: bool = True) -> DataFrame:
