@@ -18,8 +18,8 @@ LABEL_THRESHOLD = 0.5
 # Bodies must be longer than this many code points to be scored.
 MIN_BODY_CHARS = 20
 
-# Largest epoch second that still maps to a year below 10000.
-_MAX_EPOCH_SECONDS = 253402300799
+# Largest epoch second that a timestamp (64-bit microseconds) holds.
+_MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 
 def col_(c: str | Column) -> Column:
@@ -41,8 +41,9 @@ def sentiment_label(score: str | Column, threshold: float = LABEL_THRESHOLD) ->
 
 
 def to_money(c: str | Column) -> Column:
-    """Two-decimal storage: decimal(5,2), half away from zero on the exact value."""
-    return col_(c).cast("decimal(5,2)")
+    """Two-decimal storage: decimal(5,2), half away from zero on the exact
+    value; NULL where it has more than three digits before the point."""
+    return col_(c).try_cast("decimal(5,2)")
 
 
 def epoch_to_timestamp(c: str | Column) -> Column:

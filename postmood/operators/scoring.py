@@ -136,7 +136,7 @@ def hit_valences(docs: DataFrame, key: str, text: str, words: DataFrame,
         words["valence"], words["kind"], words["weight"])
 
     # Both windows share partitioning and ordering, so one sort serves both.
-    ordered = Window.partitionBy(key).orderBy("position")
+    ordered = Window.partitionBy(key, *carry).orderBy("position")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lagged = known.select(
         "*",
@@ -179,6 +179,7 @@ def hit_valences(docs: DataFrame, key: str, text: str, words: DataFrame,
     cp = F.col("contrast_pos")
     factor = (F.when(cp.isNull(), _dec("1"))
               .when(pos < cp, _dec(rules.contrast_before))
+              .when(pos == cp, _dec("1"))
               .otherwise(_dec(rules.contrast_after)))
     return step.select(
         F.col(key), *carry, pos.alias("position"), F.col("token"),
@@ -274,10 +275,13 @@ class Scorer:
         # key, so neither branch is pruned to fewer columns than the other
         # and the two exchanges stay identical (and are reused).
         d = docs.where(F.col(key).isNotNull())
-        d = d if partitioned else d.repartition(scoring_partitions(docs), key)
-        d = d.withColumn("_row", F.xxhash64(*[F.col(c) for c in docs.columns]))
-        sums = self.sums(d, key, text, carry=("_row",)).select(key, "_row", "raw_sum")
-        joined = d.join(sums, [key, "_row"], "left")
+        # Partitioning, windows, groups and the join all use the same keys.
+        keys = [key] if partitioned else [key, "_row"]
+        if not partitioned:
+            row = F.xxhash64(*[F.col(c) for c in docs.columns])
+            d = d.repartition(scoring_partitions(docs), F.col(key), row).withColumn("_row", row)
+        sums = self.sums(d, key, text, carry=tuple(keys[1:])).select(*keys, "raw_sum")
+        joined = d.join(sums, keys, "left")
         total = F.coalesce(F.col("raw_sum"), _dec("0"))
         score = F.when(F.col(text).isNotNull(),
                        normalize(emphasized_sum(total, F.col(text), self.rules), self.rules))
@@ -288,13 +292,15 @@ class Scorer:
 
         Each distinct text is scored once: the distinct texts are found with
         a map-side-combined aggregation (so a text repeated in a third of
-        all rows costs one row per partition), scored in that partitioning,
-        and joined back on the text (adaptive execution splits a skewed
+        all rows costs one row per partition), scored in that partitioning
+        under their SHA-256 digest, so that token rows don't carry the text,
+        and joined back on the digest (adaptive execution splits a skewed
         join partition).
         """
-        distinct = df.select(F.col(text).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-        scored = self.score_keyed(distinct, "_t", "_t", out="_score", partitioned=True)
-        joined = df.join(scored, df[text] == scored["_t"], "left")
+        digest = F.sha2(F.col(text), 256)
+        distinct = df.select(digest.alias("_k"), F.col(text).alias("_t")).where(F.col("_t").isNotNull()).dropDuplicates(["_k"])
+        scored = self.score_keyed(distinct, "_k", "_t", out="_score", partitioned=True).select("_k", "_score")
+        joined = df.join(scored, digest == scored["_k"], "left")
         return joined.select(*[df[c] for c in df.columns], F.col("_score").alias(out))
 
     def label(self, score_col: str = "sentiment_score") -> Column:

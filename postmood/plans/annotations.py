@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.functions import columns as fc
+from postmood.functions.text import trimmed_ws
 from postmood.operators import ingest
 from postmood.operators.scoring import Scorer
 from postmood.plans.listings import first_versions
@@ -64,7 +65,7 @@ def annotation_cleanup(annotations: DataFrame) -> DataFrame:
     largest and smallest label code at that time; a pair whose latest rows
     disagree is dropped. Exact repeats do not matter.
     """
-    label = F.lower(F.trim(F.col("label")))
+    label = F.lower(trimmed_ws("label"))
     code = F.when(label == "positive", 1).when(label == "neutral", 2).when(label == "negative", 3)
     valid = annotations.select("post_id", "annotator_id", "annotated_at", code.alias("code")).where(
         F.col("code").isNotNull())

@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from postmood.functions import columns as fc
 from postmood.functions import text as tx
-from postmood.operators import ingest
-from postmood.session import logical_run_ts, to_run_ts
+from postmood.operators import ingest, loads
+from postmood.session import fresh_dir, logical_run_ts, to_run_ts
 from postmood.sources.tables import Tables
 
 EPOCH_SECOND_ONE = "1970-01-01 00:00:01"
@@ -419,11 +419,12 @@ def approx_distinct_authors(listings: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct("author.name", rsd).cast("double").alias("n_authors_est"))
 
 
-def approx_distinct_posts_per_day(listings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct valid posts fetched per day."""
+def approx_distinct_posts_per_day(listings: DataFrame, log_buckets: int = 16) -> DataFrame:
+    """Sketch estimate of distinct valid posts fetched per day; with 2**16
+    buckets the standard error is about 0.4%."""
     rows = flat_valid(listings)
     return rows.groupBy(fc.utc_date("fetched_at").alias("day")).agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("n_posts_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", log_buckets)).cast("double").alias("n_posts_est"))
 
 
 # ---------------------------------------------------------------------------
@@ -439,7 +440,8 @@ def flatten_posts_at(spark, d):
 
 
 def quarantine_bad_listings_at(spark, d):
-    return ingest.quarantine(ingest.flatten_listings(_l(spark, d)))
+    rejected = ingest.quarantine(ingest.flatten_listings(_l(spark, d)))
+    return loads.replace_stage(rejected, fresh_dir(spark, "quarantine"))
 
 
 def conform_raw_rows_at(spark, d, run_ts=None):
@@ -526,7 +528,6 @@ def latest_post_snapshot_at(spark, d, root: str | None = None):
     only after the write) and read back.
     """
     from postmood.operators import loads
-    from postmood.session import fresh_dir
     t = Tables(spark, d)
     merged = latest_post_snapshot(t.raw_posts, t.listings)
     folder = loads.replace_table(merged, root or fresh_dir(spark, "snapshot"), "post_snapshot")

@@ -69,7 +69,7 @@ def hit_values(text, lexicon, rules):
                 neg = True
                 v *= Decimal(str(weight))
         if contrast is not None:
-            v *= Decimal("0.5") if i < contrast else Decimal("1.5")
+            v *= Decimal("0.5") if i < contrast else Decimal("1.5") if i > contrast else 1
         out.append((i + 1, toks[i], v, caps, degree, neg))
     return out
 

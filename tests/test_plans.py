@@ -1,5 +1,7 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from postmood.functions import columns as fc
@@ -79,3 +81,14 @@ def test_large_batches_fall_back_to_shuffled_joins_with_equal_results(spark, sf0
 def test_listing_limit_is_applied_before_the_shuffle(spark, sf001):
     plan = planned(listings.newest_per_community_at(spark, sf001))
     assert "WindowGroupLimit" in plan and "10000, Partial" in plan
+
+
+def test_scoring_shuffles_text_once_without_broadcasts(spark, sf001):
+    t = Tables(spark, sf001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed(etl.transform_posts(t.raw_posts, Scorer(t.lexicon, t.rule_words))).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [line for line in plan.splitlines() if re.search(r"- Exchange hashpartitioning\(post_id", line)]
+    assert len(shuffles) == 1, plan
