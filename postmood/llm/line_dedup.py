@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from postmood.llm import words as W
 from postmood.llm.common import read_documents, staged, text_bytes
-from postmood.operators.sizing import broadcast_if_small
+from postmood.operators.sizing import broadcast_if_bounded, broadcast_if_small
 
 #: Shorter lines say too little to count as repeats.
 MIN_WORDS = 5
@@ -146,8 +146,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     so repeated rows stay whole.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    repeats = repeated_lines(docs, min_words).groupBy("doc_id").agg(
-        F.collect_set("line").alias("_lines"), F.collect_set("hash").alias("_hashes"))
+    repeated = staged(repeated_lines(docs, min_words))
+    # While they are few, the repeated lines go to the texts, not the reverse.
+    repeats = broadcast_if_bounded(repeated.groupBy("doc_id").agg(
+        F.collect_set("line").alias("_lines"), F.collect_set("hash").alias("_hashes")), [repeated])
     names = docs.columns
     text_at = names.index("text")
 
