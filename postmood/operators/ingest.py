@@ -80,15 +80,15 @@ def valid_rows(flat: DataFrame) -> DataFrame:
     return with_reject_reason(flat).where(F.col("reason").isNull()).drop("reason")
 
 
-def conform_raw(flat: DataFrame, run_ts: Column) -> DataFrame:
-    """Coerce flattened rows to the raw table's columns, by name."""
+def conform_raw(flat: DataFrame, run_ts: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Coerce flattened rows to the raw table's columns, by name, plus the ``keep`` columns."""
     return flat.select(
         *[F.col(c) for c in ("id", "community", "post_type", "title", "author", "text_content",
                              "url", "score", "num_comments")],
         fc.to_money("upvote_ratio").alias("upvote_ratio"),
         fc.flag_to_text("over_18").alias("over_18"),
         F.col("edited"), F.col("created_at"), F.col("fetched_at"),
-        run_ts.alias("etl_insert_date"),
+        run_ts.alias("etl_insert_date"), *keep,
     )
 
 
