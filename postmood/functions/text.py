@@ -20,7 +20,6 @@ NOT_WS = f"[^{WS_CHARS}]"
 
 # ASCII punctuation, the characters stripped from token ends.
 PUNCT_CHARS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-PUNCT = r"[!-/:-@\[-`{-~]"
 
 # Cased-letter classes: a token is ALL-CAPS when it has an upper-case letter
 # and no lower-case or title-case letter (Python's ``str.isupper``).

@@ -8,7 +8,6 @@ give NULL.
 
 from __future__ import annotations
 
-import importlib.util
 import math
 from collections.abc import Callable, Iterator
 
@@ -43,19 +42,6 @@ def apply_scorer(df: DataFrame, text: str, factory: ScorerFactory, out: str = "s
     return df.withColumn(out, scorer_column(factory, text))
 
 
-def installed_library_factory() -> ScorerFactory | None:
-    """The compound score of the installed rule-based sentiment package, if any."""
-    if importlib.util.find_spec("vaderSentiment") is None:
-        return None
-
-    def factory() -> TextScorer:
-        from vaderSentiment.vaderSentiment import SentimentIntensityAnalyzer
-        analyzer = SentimentIntensityAnalyzer()
-        return lambda t: analyzer.polarity_scores(t)["compound"]
-
-    return factory
-
-
 def lexicon_file_factory(lexicon_path: str, alpha: float = 15.0) -> ScorerFactory:
     """A plain lexicon scorer loaded inside each task from a Parquet lexicon.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postmood.functions import columns as fc
 from postmood.operators import ingest
 from postmood.operators.sizing import broadcast_if_small
+from postmood.plans.listings import row_digest
 from postmood.sources.tables import Tables
 
 MISSING, ORPHAN, SHOULD_NOT, MISMATCH = ("missing_in_analytics", "orphan_in_analytics",
@@ -74,15 +75,14 @@ FROM sh JOIN s sa ON sa.community = ca JOIN s sb ON sb.community = cb"""
 
 def raw_analytics_reconciliation(raw: DataFrame, analytics: DataFrame) -> DataFrame:
     """Every (post_id, status) where the two tables disagree."""
+    # Only a digest of the compared columns is shuffled, never the texts.
     r = raw.select(F.col("id").alias("post_id"), F.lit(True).alias("in_raw"),
-                   fc.body_passes("text_content").alias("ok"), *[F.col(c).alias(f"r_{c}") for c in COPIED])
-    a = analytics.select("post_id", F.lit(True).alias("in_a"), *[F.col(c).alias(f"a_{c}") for c in COPIED])
+                   fc.body_passes("text_content").alias("ok"), row_digest(raw.select(*COPIED)).alias("r_digest"))
+    a = analytics.select("post_id", F.lit(True).alias("in_a"), row_digest(analytics.select(*COPIED)).alias("a_digest"))
     j = r.join(a, "post_id", "full")
     in_raw = F.coalesce(F.col("in_raw"), F.lit(False))
     in_a = F.coalesce(F.col("in_a"), F.lit(False))
-    differs = F.lit(False)
-    for c in COPIED:
-        differs = differs | ~F.col(f"r_{c}").eqNullSafe(F.col(f"a_{c}"))
+    differs = F.col("r_digest") != F.col("a_digest")
     statuses = F.array(
         F.when(in_raw & F.col("ok") & ~in_a, F.lit(MISSING)),
         F.when(in_a & ~in_raw, F.lit(ORPHAN)),

@@ -32,24 +32,6 @@ LISTING_COLUMNS = [f.name for f in LISTING.fields]
 LISTING_FILE = T.StructType([f for f in LISTING.fields if f.name != "community"]
                             + [T.StructField("community", T.StringType())])
 
-# The raw stage: one flattened row per listing record.
-RAW_STAGE = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("community", T.StringType()),
-    T.StructField("post_type", T.StringType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("author", T.StringType()),
-    T.StructField("text_content", T.StringType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("score", T.LongType()),
-    T.StructField("num_comments", T.IntegerType()),
-    T.StructField("upvote_ratio", T.DoubleType()),
-    T.StructField("over_18", T.BooleanType()),
-    T.StructField("edited", T.TimestampType()),
-    T.StructField("created_at", T.TimestampType()),
-    T.StructField("fetched_at", T.TimestampType()),
-])
-
 # The raw table, key ``id``: the first stored version of every post.
 RAW_TABLE = T.StructType([
     T.StructField("id", T.StringType()),
@@ -69,8 +51,6 @@ RAW_TABLE = T.StructType([
     T.StructField("etl_insert_date", T.TimestampType()),
 ])
 
-RAW_COLUMNS = [f.name for f in RAW_TABLE.fields]
-
 # Width limits of the raw table's bounded text columns, in code points.
 RAW_KEY_MAX = 50
 RAW_VALUE_MAX = {"community": 100, "author": 100, "post_type": 10}
@@ -102,27 +82,5 @@ ANALYTICS_TABLE = T.StructType([
     T.StructField("etl_insert_date", T.TimestampType()),
 ])
 
-ANALYTICS_COLUMNS = [f.name for f in ANALYTICS_TABLE.fields]
-
-# Records the raw table cannot accept, with the reason.
-QUARANTINE = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("listing_pos", T.IntegerType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
-
 # A keyless table of free texts.
 TEXTS = T.StructType([T.StructField("text", T.StringType())])
-
-# The latest fetched state of every post.
-SNAPSHOT = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("community", T.StringType()),
-    T.StructField("created_at", T.TimestampType()),
-    T.StructField("score", T.LongType()),
-    T.StructField("num_comments", T.IntegerType()),
-    T.StructField("upvote_ratio", T.DecimalType(5, 2)),
-    T.StructField("edited", T.TimestampType()),
-    T.StructField("fetched_at", T.TimestampType()),
-])

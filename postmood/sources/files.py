@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postmood import schemas
 from postmood.session import ensure_utc
@@ -37,7 +38,8 @@ def land_listings(listings: DataFrame, landing_dir: str, fmt: str = "json") -> N
 # CSV dialect: header line, fields quoted with '"' (doubled inside) where
 # needed, records may span lines, white space kept as it is. An empty text
 # is a quoted empty field; NULL is the token \N, because in a one-column
-# file an empty field would be an empty line, which readers skip.
+# file an empty field would be an empty line, which readers skip. A text that
+# is itself backslashes and an N gets one backslash more, taken off on reading.
 NULL_TOKEN = "\\N"
 CSV_OPTIONS = {
     "header": "true",
@@ -54,13 +56,15 @@ CSV_OPTIONS = {
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Texts to score from CSV with a header, one explicit string column ``text``."""
-    return spark.read.schema(schemas.TEXTS).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    texts = spark.read.schema(schemas.TEXTS).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return texts.select(F.regexp_replace("text", r"\A\\(\\+N)\z", "$1").alias("text"))
 
 
 def write_text_csv(texts: DataFrame, path: str) -> None:
     """Write a one-column text table as CSV in the dialect :func:`read_text_csv`
     reads, into a new folder (an existing one is an error, never replaced)."""
-    (texts.select("text").write.mode("errorifexists").options(**CSV_OPTIONS)
+    escaped = F.regexp_replace("text", r"\A(\\+N)\z", r"\\$1").alias("text")
+    (texts.select(escaped).write.mode("errorifexists").options(**CSV_OPTIONS)
      .option("quoteAll", "false").csv(path))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from postmood.functions import columns as fc
 from postmood.operators import ingest
 from postmood.operators.scoring import Scorer
-from postmood.plans import dashboard, etl, listings
+from postmood.plans import dashboard, etl, listings, tables_audit
 from postmood.sources.tables import Tables
 
 
@@ -92,3 +92,12 @@ def test_scoring_shuffles_text_once_without_broadcasts(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     shuffles = [line for line in plan.splitlines() if re.search(r"- Exchange hashpartitioning\(post_id", line)]
     assert len(shuffles) == 1, plan
+
+
+def test_reconciliation_shuffles_no_text(spark, sf001):
+    t = Tables(spark, sf001)
+    plan = tables_audit.raw_analytics_reconciliation(t.raw_posts, t.analytics_posts)._jdf.queryExecution().optimizedPlan().toString()
+    join = plan[plan.index("Join FullOuter"):].splitlines()
+    sides = [line for line in join if "Project [" in line][:2]
+    assert len(sides) == 2 and all("sha2" in line for line in sides)
+    assert not any(", text_content#" in line or "[text_content#" in line for line in sides)

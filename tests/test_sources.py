@@ -4,7 +4,7 @@ from collections import Counter
 
 from postmood import schemas
 from postmood.operators.scoring import Scorer
-from postmood.sources import files
+from postmood.sources import files, jdbc
 from postmood.sources.tables import Tables, texts_table
 
 
@@ -27,7 +27,7 @@ def test_union_listings_keeps_repeats(spark, sf001):
 
 def test_csv_round_trip_of_awkward_texts(spark, tmp_path):
     # Texts made up for the test: quotes, commas, line breaks, padding, NULL vs empty.
-    rows = ['a "quoted", text', "line one\nline two", "  padded  ", "", None, "\\", "ünïcödé 文字 😀", "\r\nx"]
+    rows = ['a "quoted", text', "line one\nline two", "  padded  ", "", None, "\\", "\\N", "\\\\N", "\\N.", "N", "ünïcödé 文字 😀", "\r\nx"]
     df = texts_table(spark, rows)
     path = str(tmp_path / "texts")
     files.write_text_csv(df, path)
@@ -42,3 +42,13 @@ def test_landed_listings_round_trip(spark, sf001, tmp_path):
     back = files.read_landed_listings(spark, landing)
     assert back.schema == schemas.LISTING
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in lst.collect())
+
+
+def test_table_statements_use_the_types_of_each_database(spark):
+    # No server is needed: only the dialect is looked up.
+    ddl = {db: jdbc.create_table_ddl(spark, f"jdbc:{db}://host/db", "analytics_posts", schemas.ANALYTICS_TABLE, "post_id", {"post_id": 50})
+           for db in ("postgresql", "mysql")}
+    for statement in ddl.values():
+        assert statement.startswith("CREATE TABLE analytics_posts (post_id VARCHAR(50) NOT NULL PRIMARY KEY, title ")
+        assert "CLOB" not in statement and "sentiment_score DECIMAL(5,2)" in statement.replace("NUMERIC", "DECIMAL")
+        assert "text_content TEXT" in statement or "text_content LONGTEXT" in statement
