@@ -100,4 +100,7 @@ def test_reconciliation_shuffles_no_text(spark, sf001):
     join = plan[plan.index("Join FullOuter"):].splitlines()
     sides = [line for line in join if "Project [" in line][:2]
     assert len(sides) == 2 and all("sha2" in line for line in sides)
-    assert not any(", text_content#" in line or "[text_content#" in line for line in sides)
+    for line in sides:
+        while line != (line := re.sub(r"\([^()]*\)", "", line)):  # arguments of functions aren't columns passed on
+            pass
+        assert "_digest#" in line and "text_content#" not in line
