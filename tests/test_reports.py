@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from postmood.operators.scoring import Scorer
-from postmood.plans import annotations, classifier, dashboard, listings, scorer_views, tables_audit
+from postmood.plans import annotations, classifier, dashboard, etl, listings, scorer_views, tables_audit
 from postmood.sources.tables import Tables
 
 
@@ -402,3 +403,28 @@ def test_sample_share_within_two_points_when_sampling(spark, data_root):
     est = {r["sentiment_score_flag"]: r["pct_est"] for r in dashboard.approx_sentiment_share(a, seed=5, m=3000).collect()}
     assert set(est) <= set(exact)
     assert all(abs(est[k] - exact[k]) <= 2.0 for k in est)
+
+
+def test_rebuilt_and_rescored_tables(spark, t, sf001, tmp_path):
+    from tests import brute_scorer
+    lexicon, rules = _brute(t)
+    label = lambda s: "Positive" if s > 0.5 else "Negative" if s < -0.5 else "Neutral"
+    texts = {r["id"]: r["text_content"] for r in t.raw_posts.collect() if r["text_content"] and len(r["text_content"]) > 20}
+    rebuilt = etl.rebuild_analytics_table_at(spark, sf001, str(tmp_path / "a"), "2030-01-01 00:00:00").collect()
+    assert {r["post_id"]: r["text_content"] for r in rebuilt} == texts and len(rebuilt) == len(texts)
+    for r in rebuilt:
+        score = float(brute_scorer.score(r["text_content"], lexicon, rules))
+        assert r["sentiment_score_flag"] == label(score) and abs(float(r["sentiment_score"]) - score) <= 0.0051
+        assert r["etl_insert_date"].isoformat() == "2030-01-01T00:00:00"
+
+    # A lexicon made up for the test, with every valence turned around.
+    turned = t.lexicon.withColumn("valence", -F.col("valence"))
+    lexicon = {k: -v for k, v in lexicon.items()}
+    want = {}
+    for r in t.analytics_posts.collect():
+        new = label(float(brute_scorer.score(r["text_content"], lexicon, rules)))
+        if new != r["sentiment_score_flag"]:
+            want[r["post_id"]] = (r["sentiment_score_flag"], new)
+    got = {r["post_id"]: (r["stored_flag"], r["new_flag"])
+           for r in scorer_views.rescore_diff(t.analytics_posts, Scorer(turned, t.rule_words)).collect()}
+    assert got == want and got
