@@ -178,6 +178,15 @@ def test_language_model_prefers_the_order_it_has_seen(spark, docs):
     assert lm_score.score(empty(docs), *lm_score.train(empty(docs))).count() == 0
 
 
+def test_language_model_knows_rare_words(spark):
+    # Invented words of six letters, each used a few times.
+    made = ["".join("bdfgklmnprstvz"[i // 14 ** k % 14] + "aeiou"[i // 5 ** k % 5] for k in range(3)) for i in range(400)]
+    table = spark.createDataFrame([(i, " ".join(made[i % 50 * 8:i % 50 * 8 + 8])) for i in range(200)], "doc_id long, text string")
+    tried = spark.createDataFrame([(0, " ".join(made[:8])), (1, " ".join([*made[:4], "xyxyxy", *made[5:8]]))], "doc_id long, text string")
+    scores = {r.doc_id: r.log_prob for r in lm_score.score(tried, *lm_score.train(table)).collect()}
+    assert scores[0] > scores[1] + 1
+
+
 def test_licenses_are_found_and_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
              ("a/y.py", None), ("z.py", "licensed plumber wanted"), ("a/own.py", "x = 1\nLicensed under CC BY-NC 4.0.\ny = 2"), (None, "text")]
