@@ -39,38 +39,47 @@ MIN_COSINE = 0.75
 
 
 def _terms(line: str) -> list[str]:
-    """Lower-case words; versions such as 2.0 and names such as by-nc stay whole."""
-    return [t for t in (w.strip(".-,;:()\"'") for w in line.lower().split()) if t]
+    """Lower-case words without comment marks; versions such as 2.0 and names
+    such as by-nc stay whole."""
+    return [t for t in (w.strip(".-,;:()\"'#*/%!<>=|") for w in line.lower().split()) if t]
 
 
 class Templates:
     """TF-IDF vectors of the templates, given in how many lines of the corpus
-    each of their words occurs. Other words weigh like a word seen once."""
+    each of their words occurs. Other words weigh like the average of these, so
+    that a word more in a notice counts the same in a corpus of any size."""
 
     def __init__(self, lines_with: dict[str, int], n_lines: int, templates: dict[str, list[str]]):
-        self.rare = math.log(n_lines + 2)
         self.idf = {t: math.log((n_lines + 2) / (lines_with.get(t, 0) + 1)) for t in vocabulary(templates)}
-        self.vectors = [(name, self.vector(text)) for name, texts in templates.items() for text in texts]
-
-    def vector(self, text: str) -> dict[str, float]:
-        weights = {t: n * self.idf.get(t, self.rare) for t, n in Counter(_terms(text)).items()}
+        self.other = sum(self.idf.values()) / max(len(self.idf), 1)
+        self.names, self.having = [], {}
+        for name, texts in templates.items():
+            for terms in map(_terms, texts):
+                for t, weight in self.vector(terms).items():
+                    self.having.setdefault(t, []).append((len(self.names), weight))
+                self.names.append(name)
+
+    def vector(self, terms: list[str]) -> dict[str, float]:
+        weights = {t: n * self.idf.get(t, self.other) for t, n in Counter(terms).items()}
         length = math.sqrt(sum(w * w for w in weights.values())) or 1.0
         return {t: w / length for t, w in weights.items()}
 
-    def best(self, line: str) -> tuple[float, str]:
-        vector = self.vector(line)
-        return max((sum(w * template.get(t, 0.0) for t, w in vector.items()), name) for name, template in self.vectors)
+    def best(self, terms: list[str]) -> tuple[float, str]:
+        cosines = [0.0] * len(self.names)
+        for t, weight in self.vector(terms).items():
+            for i, other in self.having.get(t, ()):
+                cosines[i] += weight * other
+        return max(zip(cosines, self.names))
 
 
 def vocabulary(templates: dict[str, list[str]]) -> set[str]:
     return {t for texts in templates.values() for text in texts for t in _terms(text)}
 
 
-def _lines(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, str]]:
-    for row, text in enumerate(batch.column(column)):
-        for line in (text.as_py() or "").split("\n"):
-            if line and not line.isspace():
-                yield row, line
+def _lines(batch: pa.RecordBatch) -> Iterator[list[list[str]]]:
+    """The words of each line that has any, for every text."""
+    for text in batch.column("text"):
+        yield [terms for terms in map(_terms, (text.as_py() or "").split("\n")) if terms]
 
 
 def own_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -82,23 +91,20 @@ def own_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
-            for _, line in _lines(batch, "text"):
-                seen[""] += 1
-                seen.update(known.intersection(_terms(line)))
+            for lines in _lines(batch):
+                seen[""] += len(lines)
+                for terms in lines:
+                    seen.update(known.intersection(terms))
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], names=["term", "n"])
 
     counts = {r.term: r.n for r in files.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
     model = Templates(counts, counts.pop("", 0), templates)
-    # A line that reaches the cosine holds at least one of a template's telling words.
+    # A notice that reaches the cosine holds at least one of a template's telling words.
     telling = {t for t in known if t.startswith(("licen", "cc", "redistribut", "permission", "copyright", "public", "waived"))}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best: dict[int, tuple[float, str]] = {}
-            for row, line in _lines(batch, "text"):
-                if not telling.isdisjoint(_terms(line)):
-                    best[row] = max(best.get(row, (0.0, "")), model.best(line))
-            best = {row: x for row, x in best.items() if x[0] >= min_cosine}
+            best = {row: x for row, lines in enumerate(_lines(batch)) if (x := max((model.best(terms) for terms in lines if not telling.isdisjoint(terms)), default=(0.0, "")))[0] >= min_cosine}
             yield pa.RecordBatch.from_arrays([batch.column("path").take(pa.array(list(best), pa.int64())), pa.array([x[1] for x in best.values()], pa.string()),
                                               pa.array([x[0] for x in best.values()], pa.float64())], names=["path", "license", "cosine"])
 

@@ -193,3 +193,14 @@ def test_licenses_are_found_and_inherited(spark):
     got = {r.path: (r.license, r.inherited_from) for r in licenses.license_scan(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", None), "a/b/COPYING": ("Apache-2.0", None), "a/b/c/x.py": ("Apache-2.0", "a/b/COPYING"),
                    "a/y.py": ("MIT", "a/LICENSE"), "z.py": (None, None), "a/own.py": ("CC-BY-NC-4.0", None)}
+
+
+def test_commented_licenses_in_a_corpus_of_any_size():
+    for lines in (10, 10 ** 4, 10 ** 8, 10 ** 12):
+        for seen in (5, lines // 1000):
+            counts = {t: seen for t in licenses.vocabulary(licenses.TEMPLATES)} | {t: lines // 20 for t in ("the", "of", "to", "and", "is", "this")}
+            model = licenses.Templates(counts, lines, licenses.TEMPLATES)
+            for line, name in (("# Released under the MIT License.", "MIT"), (" * Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+                               ("// Frobnicator: released under the MIT License.", "MIT")):
+                cosine, found = model.best(licenses._terms(line))
+                assert found == name and cosine >= licenses.MIN_COSINE
