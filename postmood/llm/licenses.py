@@ -1,7 +1,7 @@
 """Find the licence of every file of a source tree.
 
-Each line of a file is compared with licence templates by the cosine of their
-sparse TF-IDF vectors. A file without a licence of its own takes that of the
+Runs of consecutive lines, as notices are often wrapped, are compared with licence
+templates by the cosine of their sparse TF-IDF vectors. A file without a licence of its own takes that of the
 licence file in the nearest directory above it.
 """
 
@@ -15,19 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Usual notices, by SPDX identifier.
+#: Usual notices, by SPDX identifier, and how the texts of the licences begin.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-                   "Licensed under the Apache License, Version 2.0."],
+                   "Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
     "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
+            "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+            "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
             "Released under the MIT License."],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
                      "Licensed under the BSD 3-Clause License."],
     "GPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License, version 3.",
-                "This work is licensed under the GNU General Public License, version 3."],
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+                "This work is licensed under the GNU General Public License, version 3.", "GNU General Public License Version 3, 29 June 2007"],
     "GPL-2.0": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License, version 2.",
-                "This work is licensed under the GNU General Public License, version 2."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+                "This work is licensed under the GNU General Public License, version 2.", "GNU General Public License Version 2, June 1991"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0"],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
     "CC-BY-NC-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC 4.0."],
@@ -58,6 +65,7 @@ class Templates:
                 for t, weight in self.vector(terms).items():
                     self.having.setdefault(t, []).append((len(self.names), weight))
                 self.names.append(name)
+        self.longest = max((len(_terms(text)) for texts in templates.values() for text in texts), default=0) * 5 // 4
 
     def vector(self, terms: list[str]) -> dict[str, float]:
         weights = {t: n * self.idf.get(t, self.other) for t, n in Counter(terms).items()}
@@ -71,6 +79,25 @@ class Templates:
                 cosines[i] += weight * other
         return max(zip(cosines, self.names))
 
+    def best_run(self, lines: list[list[str]], telling: set[str]) -> tuple[float, str]:
+        """The best of all runs of lines around a telling word that are not much
+        longer than the longest template; a single line may have any length."""
+        best, tried = (0.0, ""), set()
+        for at in (i for i, terms in enumerate(lines) if not telling.isdisjoint(terms)):
+            before, first = 0, at
+            while first >= 0 and (first == at or before + len(lines[at]) <= self.longest):
+                size, end = before + len(lines[at]), at + 1
+                while (first, end) not in tried:
+                    tried.add((first, end))
+                    best = max(best, self.best([t for terms in lines[first:end] for t in terms]))
+                    size += len(lines[end]) if end < len(lines) else self.longest + 1
+                    if size > self.longest:
+                        break
+                    end += 1
+                first -= 1
+                before += len(lines[first]) if first >= 0 else 0
+        return best
+
 
 def vocabulary(templates: dict[str, list[str]]) -> set[str]:
     return {t for texts in templates.values() for text in texts for t in _terms(text)}
@@ -83,7 +110,7 @@ def _lines(batch: pa.RecordBatch) -> Iterator[list[list[str]]]:
 
 
 def own_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """(path, license, cosine) of the files with a licence notice in any line;
+    """(path, license, cosine) of the files with a licence notice in any lines;
     of several notices the closest to its template counts."""
     templates = templates or TEMPLATES
     known = vocabulary(templates)
@@ -104,7 +131,7 @@ def own_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = {row: x for row, lines in enumerate(_lines(batch)) if (x := max((model.best(terms) for terms in lines if not telling.isdisjoint(terms)), default=(0.0, "")))[0] >= min_cosine}
+            best = {row: x for row, lines in enumerate(_lines(batch)) if (x := model.best_run(lines, telling))[0] >= min_cosine}
             yield pa.RecordBatch.from_arrays([batch.column("path").take(pa.array(list(best), pa.int64())), pa.array([x[1] for x in best.values()], pa.string()),
                                               pa.array([x[0] for x in best.values()], pa.float64())], names=["path", "license", "cosine"])
 

@@ -204,3 +204,22 @@ def test_commented_licenses_in_a_corpus_of_any_size():
                                ("// Frobnicator: released under the MIT License.", "MIT")):
                 cosine, found = model.best(licenses._terms(line))
                 assert found == name and cosine >= licenses.MIN_COSINE
+
+
+def test_wrapped_licenses(spark):
+    gpl = """/* frob.c
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */
+int main() { return 0; }"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:
+import os"""
+    files = [("gpl2.c", gpl), ("gpl3.c", gpl.replace("version 2", "version 3")), ("bsd.py", bsd), ("x.py", "import os\n" * 300),
+             ("COPYING", "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nEveryone is permitted to copy.")]
+    files += [(f"other/{i}", "some line of prose about the software\n" * 20) for i in range(20)]
+    got = {r.path: r.license for r in licenses.own_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {"gpl2.c": "GPL-2.0", "gpl3.c": "GPL-3.0", "bsd.py": "BSD-3-Clause", "COPYING": "GPL-3.0"}
