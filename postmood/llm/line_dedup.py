@@ -6,6 +6,10 @@ place for a replaced word. Leaving out every word in turn gives a line's
 variants as hashed keys, and equal keys meet in a join. Keys carry the place
 of the missing word, so meeting at the same place verifies the edit distance.
 
+Exact copies are found for lines of any length. An edited word makes a repeat only
+in lines that are long enough to be recognised without it; where a script has no
+spaces, characters take the place of words.
+
 An edit leaves the first or the last half of a line as it is. So variants are
 made only of lines that share a half with another line, which spares most.
 """
@@ -23,22 +27,40 @@ from postmood.llm import words as W
 from postmood.llm.common import read_documents, staged, text_bytes
 from postmood.operators.sizing import broadcast_if_bounded, broadcast_if_small
 
-#: Shorter lines say too little to count as repeats.
+#: With a word edited, shorter lines say too little to count as repeats. Two
+#: characters count as a word in scripts without spaces.
 MIN_WORDS = 5
 
 
+def _spaced(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text with spaces around each character of the scripts that have none
+    (Chinese, Japanese, Thai, Lao, Burmese, Khmer), and where these begin."""
+    lead = np.flatnonzero(text >= 0xE0)
+    if not len(lead):
+        return text, lead
+    first, second = text[lead], text[lead + 1]
+    alone = ((first >= 0xE3) & (first <= 0xE9) | (first == 0xE0) & (second >= 0xB8) & (second <= 0xBB) | (first == 0xF0) & (second >= 0xA0) & (second <= 0xB3)
+             | (first == 0xE1) & ((second >= 0x80) & (second <= 0x82) | (second == 0x9E) | (second == 0x9F)))
+    lead, size = lead[alone], np.where(first[alone] == 0xF0, 4, 3)
+    return np.insert(text, np.stack([lead, lead + size], axis=1).ravel(), 0x20), lead + 2 * np.arange(len(lead)) + 1
+
+
 class Lines:
-    """The lines of a text that have at least ``min_words`` words.
+    """The lines of a text that have any words; those of at least ``min_words``
+    words are ``long``.
 
     Every hash is a difference of running sums over the words of the text,
     each weighted by its place, so all lines are hashed in a few steps.
     """
 
     def __init__(self, text: np.ndarray, min_words: int):
+        text, characters = _spaced(text)
         starts, _, hashes = W.words(text)
         bounds = np.searchsorted(starts, np.concatenate([[0], np.flatnonzero(text == 0x0A), [len(text)]]))
-        self.number = np.flatnonzero(np.diff(bounds) >= min_words)
+        self.number = np.flatnonzero(np.diff(bounds))
         self.first, self.end = bounds[self.number], bounds[self.number + 1]
+        places = np.searchsorted(starts, characters)
+        self.long = 2 * (self.end - self.first) - np.searchsorted(places, self.end) + np.searchsorted(places, self.first) >= 2 * min_words
         power, self.inverse = W.powers(len(hashes) + 2)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power[:len(hashes)])])
         self.hash = W.mix(self._part(self.first, self.end) + self._size(self.end - self.first))
@@ -51,12 +73,12 @@ class Lines:
         return n.astype(np.uint64)
 
     def halves(self) -> np.ndarray:
-        """Four hashes per line: of its first and its last words, as many as fit
+        """Four hashes per long line: of its first and its last words, as many as fit
         into half of the line and half of a line that is one word shorter."""
-        columns = []
-        for size in ((self.end - self.first - 1) // 2, (self.end - self.first) // 2):
-            columns.append(W.mix(self._part(self.first, self.first + size) + self._size(2 * size)))
-            columns.append(W.mix(self._part(self.end - size, self.end) + self._size(2 * size + 1)))
+        columns, first, end = [], self.first[self.long], self.end[self.long]
+        for size in ((end - first - 1) // 2, (end - first) // 2):
+            columns.append(W.mix(self._part(first, first + size) + self._size(2 * size)))
+            columns.append(W.mix(self._part(end - size, end) + self._size(2 * size + 1)))
         return np.stack(columns, axis=1)
 
     def variants(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +117,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         for batch in batches:
             found = [Lines(text, min_words) for text in text_bytes(batch.column(1))]
             yield _rows(batch.column(0), [x.number for x in found], [x.hash for x in found], [x.halves().ravel() for x in found],
-                        [np.full(len(x.number), 4) for x in found], "halves")
+                        [4 * x.long for x in found], "halves")
 
     listed = staged(docs.mapInArrow(list_lines, "doc_id long, line int, hash long, halves array<long>"))
     place = F.struct("doc_id", "line")
@@ -128,7 +150,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     earliest = made.groupBy("variant", "missing").agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).where("earliest < latest")
     replaced = made.join(earliest, ["variant", "missing"]).where("earliest < first").select("hash")
     # One word more: a variant that is itself a line. The later of the two goes.
-    whole = distinct.select(F.col("hash").alias("variant"), F.col("first").alias("other"))
+    whole = distinct.where(F.size("halves") > 0).select(F.col("hash").alias("variant"), F.col("first").alias("other"))
     longer = made.join(whole, "variant").select(F.when(F.col("other") < F.col("first"), F.col("hash")).otherwise(F.col("variant")).alias("hash"))
     edited = replaced.union(longer).distinct().withColumn("edited", F.lit(True))
 
@@ -141,7 +163,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     Adds ``n_lines`` (0 for a NULL text) and ``n_dropped`` (replacing columns
     of these names); all other columns stay. Lines of fewer than ``min_words``
-    words are neither dropped nor looked for. Documents without an id keep all
+    words go only if they are exact copies, lines without words stay. Documents without an id keep all
     lines and lend none; rows that share an id and a line count as one place,
     so repeated rows stay whole.
     """

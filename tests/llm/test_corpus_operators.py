@@ -130,6 +130,14 @@ def test_line_dedup_drops_later_lines_one_word_apart(docs):
     assert line_dedup.drop_repeated_lines(empty(docs)).count() == 0
 
 
+def test_line_dedup_of_short_lines_and_scripts_without_spaces(spark):
+    rows = [(1, "All rights reserved.\n\nfour words are here\n版权所有\n今天天气很好我们去公园散步吧"),
+            (2, "All rights reserved.\n\nfour words are there\n版权所无\n今天天气很好我们去公园跑步吧\n版权所有"),
+            (3, "now four words are here\nnew")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "\nfour words are there\n版权所无", 3: rows[2][1]}
+
+
 def test_quality_measures_and_held_out_verdict(spark, docs):
     rng = np.random.default_rng(5)
     words = ["river", "stone", "walks", "under", "green", "light", "often", "seven", "paper", "hills"]
