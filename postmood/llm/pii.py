@@ -22,7 +22,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,128}(?![A-Za-z0-9])"
+SECRET = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{16,}+"
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Kinds that need more than their shape: score of the shape alone, then what
@@ -96,7 +96,7 @@ def pii_spans(text: Column) -> Column:
         F.filter(_matches(text, "iban", IBAN, "[A-Z]{2}[0-9]{2}"), lambda s:
                  score(0.1, _is_iban(s["value"]), 0.5) + score(0.0, _told(text, s, IBAN_WORDS), 0.3) >= MIN_SCORE),
         F.filter(_matches(text, "social", SOCIAL, "[0-9]{3}-[0-9]{2}-"), lambda s: score(0.3, _told(text, s, SOCIAL_WORDS), 0.4) >= MIN_SCORE),
-        F.filter(_matches(text, "secret", SECRET, "[0-9][A-Za-z]|[A-Za-z][0-9]"), lambda s: score(0.3, _told(text, s, SECRET_WORDS), 0.4) >= MIN_SCORE),
+        F.filter(_matches(text, "secret", SECRET, "[0-9][A-Za-z_/+-]|[A-Za-z_/+-][0-9]"), lambda s: score(0.3, _told(text, s, SECRET_WORDS), 0.4) >= MIN_SCORE),
     )).otherwise(F.array().cast(_SPANS))
 
 

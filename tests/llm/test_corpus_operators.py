@@ -166,6 +166,13 @@ def test_personal_data(spark):
     assert [(r.pii, r.masked) for r in found[1:]] == [([], None), ([], ""), ([], "plain words")]
 
 
+def test_long_and_prefixed_secrets(spark):
+    # Invented secrets.
+    made = ["a1B2" * 50, "sk-live_abc123def456", "ab/cd+12" * 5]
+    table = spark.createDataFrame([(f"token = {secret} end",) for secret in made], "text string")
+    assert [r.m for r in pii.find_pii(table).select(pii.masked(pii.F.col("text"), pii.F.col("pii")).alias("m")).collect()] == ["token = [secret] end"] * 3
+
+
 def test_vector_search_against_all_scores(spark):
     rng = np.random.default_rng(2)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(0, 1, (600, 8)) + rng.integers(0, 4, (600, 1)) * 5)]
