@@ -38,11 +38,14 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the
     smallest id. Repeated rows are reduced to one; an id that also stands for
-    another text keeps that text."""
-    ids = staged(near_dedup.near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")))
-    gone, several = ids.where("not kept").select("doc_id"), ids.where("kept and n > 1").select("doc_id")
-    single = docs.join(broadcast_if_small(gone.union(several)), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_small(several), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    another text keeps that text. Documents without an id go by a hash of their
+    text that is larger than usual ids, so those with an id are kept first."""
+    hashed = F.xxhash64("text").bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", hashed))
+    ids = staged(near_dedup.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("_key")).agg(F.max("kept").alias("kept"), F.count("*").alias("n")))
+    gone, several = ids.where("not kept").select("_key"), ids.where("kept and n > 1").select("_key")
+    single = keyed.join(broadcast_if_small(gone.union(several)), "_key", "left_anti")
+    repeated = keyed.join(broadcast_if_small(several), "_key", "left_semi").dropDuplicates(["_key", "text"])
     return single.unionByName(repeated).select(docs.columns)
 
 

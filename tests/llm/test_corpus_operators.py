@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from postmood.llm import byte_bpe, licenses, line_dedup, lm_score, near_dedup, packing, pii, quality, substring_dedup, vector_search
 from postmood.llm.word_tokens import word_tokenizer
 
@@ -105,6 +106,14 @@ def test_near_duplicates_against_all_pairs(docs):
     assert near_dedup.near_duplicates(empty(docs)).count() == 0
 
 
+def test_pipeline_keeps_one_near_duplicate_without_ids(spark):
+    other = " ".join(reversed(BASE.split()))
+    rows = [(1, BASE), (None, BASE), (None, other), (None, other), (None, "a text of its own that nothing else is like")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.near_duplicates(spark, table, "").collect()
+    assert sorted((r.text, r.doc_id) for r in got) == sorted([rows[0][::-1], rows[2][::-1], rows[4][::-1]])
+
+
 def test_substring_dedup_against_all_windows(docs):
     first = {}
     for i, text in ROWS:
