@@ -28,6 +28,9 @@ from postmood.llm.common import read_documents
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 16
 OVERLAP = 1 << 9
+#: The pattern looks ahead of white space, which the encoder can't do for very
+#: long runs; from this length on they are encoded by themselves.
+LONG_BLANK = 100_000
 
 
 class ByteTokenizer:
@@ -37,7 +40,9 @@ class ByteTokenizer:
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.blank_encoding = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         self.pattern = regex.compile(PATTERN)
+        self.long_blank = regex.compile(r"\s{%d,}+" % LONG_BLANK)
 
     def _cuts(self, text: str, start: int, end: int) -> set[int]:
         """Boundaries of the pre-tokens found from ``start`` on, up to ``end``,
@@ -66,7 +71,14 @@ class ByteTokenizer:
     def encode(self, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> Iterator[np.ndarray]:
         """Token ids piece by piece, as little-endian unsigned 32-bit integers."""
         for piece in self.pieces(text, chunk, overlap) if len(text) > chunk else (text,):
-            yield np.array(self.encoding.encode_ordinary(piece), dtype="<u4")
+            at = 0
+            for blank in self.long_blank.finditer(piece) if len(piece) >= LONG_BLANK else ():
+                # The last character of a run goes with the word that follows.
+                end = blank.end() - (blank.end() < len(piece))
+                yield np.array(self.encoding.encode_ordinary(piece[at:blank.start()]), dtype="<u4")
+                yield np.array(self.blank_encoding.encode_ordinary(piece[blank.start():end]), dtype="<u4")
+                at = end
+            yield np.array(self.encoding.encode_ordinary(piece[at:]), dtype="<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         return self.encoding.decode_bytes(ids.tolist())

@@ -85,6 +85,15 @@ def test_byte_bpe_round_trip_and_chunks(docs):
         assert parts.tolist() == tokenizer.encoding.encode_ordinary(text)
 
 
+def test_byte_bpe_of_very_long_blanks():
+    tokenizer = byte_bpe.byte_tokenizer(f"{FOLDER}/byte_bpe_50k.tiktoken")
+    for blank in (" ", "\n", " \n\t\u3000"):
+        for text in ("word" + blank * 120_000 + "word x", blank * 150_000, "a b" + blank * 30_000 + "\nc" + blank * 130_000 + " d"):
+            assert np.concatenate(list(tokenizer.encode(text))).tolist() == tokenizer.encoding.encode_ordinary(text)
+        text = "a" + blank * 3_000_000 + "end"
+        assert b"".join(tokenizer.decode(ids) for ids in tokenizer.encode(text)) == text.encode()
+
+
 def test_near_duplicates_against_all_pairs(docs):
     def shingles(text):
         words = WORD.findall((text or "").lower())
