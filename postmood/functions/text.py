@@ -25,23 +25,21 @@ PUNCT_CHARS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # and no lower-case or title-case letter (Python's ``str.isupper``).
 _LOWER = r"\p{IsLowercase}\p{IsTitlecase}"
 _UPPER = r"\p{IsUppercase}"
-CAPS_TOKEN = f"^[^{_LOWER}]*{_UPPER}[^{_LOWER}]*$"
+CAPS_TOKEN = f"^(?=[^{_LOWER}]*+$)[^{_UPPER}]*+{_UPPER}"
 
-# Whole-text tests: some token is ALL-CAPS; some token is not.
+# Whole-text tests: some token is ALL-CAPS; some token is not. Possessive
+# repeats (*+) never step back, so the time follows the length of the text.
 _START = f"(?<!{NOT_WS})"
 _END = f"(?!{NOT_WS})"
-HAS_CAPS_TOKEN = f"{_START}[^{WS_CHARS}{_LOWER}]*{_UPPER}[^{WS_CHARS}{_LOWER}]*{_END}"
-HAS_PLAIN_TOKEN = (f"{_START}(?:{NOT_WS}*[{_LOWER}]{NOT_WS}*"
-                   f"|[^{WS_CHARS}{_UPPER}]+){_END}")
+HAS_CAPS_TOKEN = f"{_START}(?=[^{WS_CHARS}{_LOWER}]*+{_END})[^{WS_CHARS}{_UPPER}]*+{_UPPER}"
+HAS_PLAIN_TOKEN = f"{_START}(?:[^{WS_CHARS}{_LOWER}]*+[{_LOWER}]|[^{WS_CHARS}{_UPPER}]++{_END})"
 
 # Letters of any script, for "word-like" token filters.
 HAS_LETTER = r"\p{L}"
 
 
 def trimmed_ws(text: str | Column) -> Column:
-    return F.regexp_replace(col_(text), f"^{WS}+|{WS}+$", "")
-
-
+    return F.regexp_replace(col_(text), f"^{WS}+|(?<!{WS}){WS}+$", "")
 
 
 def raw_tokens(text: str | Column) -> Column:

@@ -213,29 +213,6 @@ def punct_moved(total: Column, text: Column) -> Column:
     return (total != 0) & ((tx.char_count(text, "!") > 0) | (tx.char_count(text, "?") >= 2))
 
 
-# Estimated input bytes per scoring task. Size estimates come from
-# compressed file sizes and understate text several times, so this is
-# roughly a quarter megabyte of text: a fraction of a second of tokenizing.
-SCORING_BYTES_PER_TASK = 64 * 1024
-
-
-def scoring_partitions(docs: DataFrame) -> int:
-    """Partitions for scoring ``docs``, from the optimizer's size estimate.
-
-    Tokenizing is CPU-bound: a few megabytes of text become many token rows,
-    and coalescing by shuffled bytes alone would put them on one core. The
-    count follows the estimated input size (no job runs) and is capped by
-    the configured shuffle parallelism, which a cluster sizes for its data.
-    """
-    spark = docs.sparkSession
-    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    try:
-        est = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return cap
-    return int(min(cap, max(1, -(-est // SCORING_BYTES_PER_TASK))))
-
-
 class Scorer:
     """A sentiment scorer bound to a lexicon and rule words.
 
@@ -279,7 +256,7 @@ class Scorer:
         keys = [key] if partitioned else [key, "_row"]
         if not partitioned:
             row = F.xxhash64(*[F.col(c) for c in docs.columns])
-            d = d.repartition(scoring_partitions(docs), F.col(key), row).withColumn("_row", row)
+            d = d.repartition(F.col(key), row).withColumn("_row", row)
         sums = self.sums(d, key, text, carry=tuple(keys[1:])).select(*keys, "raw_sum")
         joined = d.join(sums, keys, "left")
         total = F.coalesce(F.col("raw_sum"), _dec("0"))

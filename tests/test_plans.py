@@ -51,6 +51,14 @@ def test_scoring_shuffles_documents_once_and_stays_in_jvm(spark, sf001):
         assert python_node not in plan
 
 
+def test_adaptive_execution_sizes_the_scoring(spark, sf001):
+    t = Tables(spark, sf001)
+    df = etl.transform_posts(t.raw_posts, Scorer(t.lexicon, t.rule_words))
+    plan = executed(df)
+    assert "REPARTITION_BY_COL" in plan and "REPARTITION_BY_NUM" not in plan
+    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_aggregations_combine_map_side(spark, sf001):
     plan = planned(dashboard.community_summary(Tables(spark, sf001).analytics_posts))
     assert plan.count("HashAggregate") >= 2 and "partial_count" in plan

@@ -1,9 +1,13 @@
 """The DataFrame scorer against hand-computed cases and a direct Python
 statement of the same rules over every real text."""
 
+import time
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
+from postmood.functions import text as tx
 from postmood.operators.scoring import Scorer
 from postmood.plans import scorer_views
 from postmood.sources.tables import Tables
@@ -41,6 +45,26 @@ def test_hand_computed_cases(spark, toy_scorer):
             assert g == pytest.approx(want, abs=1e-4), text
 
 
+def test_one_very_long_word_scores_at_once(spark, toy_scorer):
+    # Made-up words: capitals that end in a small letter, and the like.
+    words = ["A" * 400_000 + "b", "A" * 400_000, "b" * 400_000 + "A", "1" * 400_000, "!" * 400_000 + "x" + " " * 400_000 + "x"]
+    df = spark.createDataFrame([(str(i), f"it is GOOD {w}") for i, w in enumerate(words)], "id string, text string").coalesce(1)
+    start = time.monotonic()
+    got = {r["id"]: r["sentiment_score"] for r in toy_scorer.score_keyed(df, "id", "text").collect()}
+    assert time.monotonic() - start < 30  # hours, if the time grew with the square of the length
+    assert [got[str(i)] for i in range(4)] == [pytest.approx(0.5766, abs=1e-4)] * 4
+
+
+def test_capitals_tests_equal_their_definition(spark):
+    tokens = ["A", "a", "AB", "Ab", "aB", "1", "A1", "1a", "ǅ", "Éa", "É", "漢", "A漢", "!", "A!", "ß"]
+    texts = [" ".join(p) for n in (1, 2) for p in product(tokens, repeat=n)] + ["", " ", " A\u00a0b ", "a\nB"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", tx.has_caps_difference("text"), tx.is_caps("text")).collect()
+    for text, differs, caps in rows:
+        assert differs == (len({t.isupper() for t in text.split()}) == 2), text
+        if text in tokens:
+            assert caps == text.isupper(), text
+
+
 def test_keyless_scoring_keeps_repeats(spark, toy_scorer):
     rows = [("good",), ("good",), (None,), ("",), ("bad bad",)]
     df = spark.createDataFrame(rows, "text string")
