@@ -132,3 +132,9 @@ def current_version(spark: SparkSession, root: str, name: str) -> str:
     if not committed:
         raise FileNotFoundError(f"no committed version of {name} under {root}")
     return f"{_table_dir(root, name)}/v={committed[-1]}"
+
+
+def all_versions(spark: SparkSession, root: str, name: str = "") -> list[str]:
+    """Folders of every committed version, oldest first, for tables whose
+    versions add to one another."""
+    return [f"{_table_dir(root, name)}/v={version}" for version in _versions(spark, root, name, committed=True)]

@@ -5,7 +5,7 @@ by query name. Each runs over the tables registered as views under their
 names.
 """
 
-from postmood.plans import annotations, dashboard, etl, listings, post_history, scorer_views, tables_audit
+from postmood.plans import annotations, dashboard, etl, listings, post_history, report_totals, scorer_views, tables_audit
 
 ORACLES: dict[str, str] = {
     "sentiment_distribution": dashboard.SENTIMENT_DISTRIBUTION_SQL,
@@ -56,5 +56,6 @@ ORACLES: dict[str, str] = {
     "rising_posts": listings.RISING_POSTS_SQL,
     "post_version_history": post_history.POST_VERSION_HISTORY_SQL,
     "missed_fetch_days": post_history.MISSED_FETCH_DAYS_SQL,
+    "report_totals_upkeep": report_totals.REPORT_TOTALS_SQL,
     "erase_deleted_posts": post_history.ERASE_DELETED_POSTS_SQL,
 }
