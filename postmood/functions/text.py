@@ -8,6 +8,9 @@ zero-width space (U+200B) does not.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +37,9 @@ _END = f"(?!{NOT_WS})"
 HAS_CAPS_TOKEN = f"{_START}(?=[^{WS_CHARS}{_LOWER}]*+{_END})[^{WS_CHARS}{_UPPER}]*+{_UPPER}"
 HAS_PLAIN_TOKEN = f"{_START}(?:[^{WS_CHARS}{_LOWER}]*+[{_LOWER}]|[^{WS_CHARS}{_UPPER}]++{_END})"
 
+# A run of symbols outside ASCII, such as emoji with their joiners.
+SYMBOL_RUN = r"[\p{S}&&[^\x00-\x7F]][[\p{S}&&[^\x00-\x7F]]\u200D\uFE0F]*+"
+
 # Letters of any script, for "word-like" token filters.
 HAS_LETTER = r"\p{L}"
 
@@ -63,6 +69,31 @@ def is_caps(token: str | Column) -> Column:
     return col_(token).rlike(CAPS_TOKEN)
 
 
+def symbols_apart(text: str | Column) -> Column:
+    """The text with white space around every run of symbols, so that
+    'great😀' becomes two tokens."""
+    return F.regexp_replace(col_(text), SYMBOL_RUN, " $0 ")
+
+
+# Around a phrase that was found, and in place of its other tokens.
+_OPEN, _CLOSE = "\x01", "\x02"
+
+
+def phrase_units(tokens: Column, phrases: Sequence[str]) -> Column:
+    """For every stripped token the phrase that starts there, NULL for the
+    phrase's other tokens, and the token itself outside of phrases.
+
+    The text is read once from its start; the longest phrase wins, whatever
+    its case, and reading goes on behind it.
+    """
+    literal = "|".join(re.sub(r"([^\w\s])", r"\\\1", p) for p in sorted(phrases, key=len, reverse=True))
+    text = F.array_join(F.transform(tokens, lambda t: F.translate(t, _OPEN + _CLOSE, "\x03\x03")), " ")
+    found = F.regexp_replace(text, f"(?iu)(?<![^ ])(?:{literal})(?![^ ])", f"{_OPEN}$0{_CLOSE}")
+    units = F.regexp_extract_all(found, F.lit(f"{_OPEN}[^{_CLOSE}]*{_CLOSE}|[^ ]+"), F.lit(0))
+    others = lambda unit: F.array_repeat(F.lit(None).cast("string"), F.size(F.split(unit, " ")) - 1)
+    return F.flatten(F.transform(units, lambda unit: F.concat(F.array(F.translate(unit, _OPEN + _CLOSE, "")), others(unit))))
+
+
 def has_caps_difference(text: str | Column) -> Column:
     """Some but not all tokens of the text are ALL-CAPS."""
     t = col_(text)

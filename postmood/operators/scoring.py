@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
-from postmood.functions.columns import sentiment_label
+from postmood.functions.columns import count_if, sentiment_label
 from postmood.operators.sizing import broadcast_if_bounded
 
 # Exact arithmetic type for valences: every rule constant has at most three
@@ -65,6 +65,18 @@ class ScorerRules:
 DEFAULT_RULES = ScorerRules()
 
 
+@dataclass(frozen=True)
+class Reading:
+    """How a text is cut into tokens, beyond white space: phrases that count
+    as one token, and whether symbols stuck to a word stand apart."""
+
+    phrases: tuple[str, ...] = ()
+    symbols_apart: bool = False
+
+
+PLAIN = Reading()
+
+
 def _dec(value: str) -> Column:
     return F.lit(Decimal(value))
 
@@ -93,10 +105,15 @@ def word_table(lexicon: DataFrame, rule_words: DataFrame,
         F.max("valence").alias("valence"), F.max("kind").alias("kind"), F.max("weight").alias("weight"))
 
 
-def document_tokens(docs: DataFrame, key: str, text: str, carry: tuple[str, ...] = ()) -> DataFrame:
+def document_tokens(docs: DataFrame, key: str, text: str, carry: tuple[str, ...] = (), reading: Reading = PLAIN) -> DataFrame:
     """One row per token: key, 1-based position, raw token, stripped token,
     its lower-cased form, whether it is ALL-CAPS, and the document's
-    capitals flag (some but not all tokens ALL-CAPS)."""
+    capitals flag (some but not all tokens ALL-CAPS). A phrase of ``reading``
+    is one token at its first word's position."""
+    if reading.symbols_apart:
+        docs = docs.withColumn(text, tx.symbols_apart(text))
+    if reading.phrases:
+        return _phrase_tokens(docs, key, text, carry, reading.phrases)
     # The whole-text tests run once per document, before the explode, so
     # exploded rows carry two booleans instead of the text. A text starting
     # with white space splits into a leading empty element, which shifts
@@ -122,15 +139,28 @@ def document_tokens(docs: DataFrame, key: str, text: str, carry: tuple[str, ...]
     )
 
 
+def _phrase_tokens(docs: DataFrame, key: str, text: str, carry: tuple[str, ...], phrases: tuple[str, ...]) -> DataFrame:
+    """:func:`document_tokens` with phrases taken together."""
+    d = docs.select(F.col(key).alias("_key"), *carry, tx.has_caps_difference(text).alias("caps_diff"),
+                    F.filter(tx.raw_tokens(text), lambda t: t != "").alias("_raw"))
+    d = d.withColumn("_token", F.transform("_raw", tx.strip_punct))
+    d = d.select("_key", *carry, "caps_diff", F.posexplode_outer(F.arrays_zip("_raw", tx.phrase_units(F.col("_token"), phrases).alias("_unit"))).alias("_p", "_t"))
+    unit = F.col("_t._unit")
+    return d.where(unit.isNotNull()).select(
+        F.col("_key").alias(key), *carry, (F.col("_p") + 1).cast("int").alias("position"), F.col("_t._raw").alias("raw"),
+        unit.alias("token"), F.lower(unit).alias("lower"),
+        F.when(F.contains(unit, F.lit(" ")), F.forall(F.split(unit, " "), tx.is_caps)).otherwise(tx.is_caps(unit)).alias("is_caps"), "caps_diff")
+
+
 def hit_valences(docs: DataFrame, key: str, text: str, words: DataFrame,
-                 rules: ScorerRules = DEFAULT_RULES, carry: tuple[str, ...] = ()) -> DataFrame:
+                 rules: ScorerRules = DEFAULT_RULES, carry: tuple[str, ...] = (), reading: Reading = PLAIN) -> DataFrame:
     """One row per lexicon hit with its final valence and the rules it met.
 
     ``words`` is :func:`word_table` (already size-checked for broadcast).
     Columns: key, position, token (stripped), valence (exact decimal),
     caps_moved, degree_changed, negated, has_contrast.
     """
-    toks = document_tokens(docs, key, text, carry)
+    toks = document_tokens(docs, key, text, carry, reading)
     known = toks.join(words, toks["lower"] == words["token"], "inner").select(
         toks[key], *[toks[c] for c in carry], toks["position"], toks["token"], toks["is_caps"], toks["caps_diff"],
         words["valence"], words["kind"], words["weight"])
@@ -218,11 +248,16 @@ class Scorer:
 
     ``lexicon``: (token, valence, ...); ``rule_words``: (token, kind, weight).
     The combined word table is broadcast after a row-count check of its inputs.
+    ``phrases`` also finds lexicon entries of several words; ``symbols_apart``
+    reads emoji and other symbols stuck to a word as tokens of their own.
     """
 
     def __init__(self, lexicon: DataFrame, rule_words: DataFrame,
-                 rules: ScorerRules = DEFAULT_RULES):
+                 rules: ScorerRules = DEFAULT_RULES, phrases: bool = False, symbols_apart: bool = False):
         self.rules = rules
+        # Entries of several words are few; they become one pattern.
+        several = lexicon.where(F.contains("token", F.lit(" "))).select("token").distinct().collect() if phrases else []
+        self.reading = Reading(tuple(sorted(r["token"] for r in several)), symbols_apart)
         self.lexicon = lexicon
         self.rule_words = rule_words
         # The merged table has at most as many rows as its two inputs.
@@ -231,16 +266,18 @@ class Scorer:
     # ------------------------------------------------------------------
     def hits(self, docs: DataFrame, key: str, text: str, carry: tuple[str, ...] = ()) -> DataFrame:
         """Per-hit rows (see :func:`hit_valences`)."""
-        return hit_valences(docs, key, text, self.words, self.rules, carry)
+        return hit_valences(docs, key, text, self.words, self.rules, carry, self.reading)
 
     def sums(self, docs: DataFrame, key: str, text: str, carry: tuple[str, ...] = ()) -> DataFrame:
-        """(key, carry..., raw_sum, n_hits) for documents with at least one hit."""
+        """(key, carry..., raw_sum, n_hits, n_phrases) for documents with at least one hit."""
         return (self.hits(docs, key, text, carry).groupBy(key, *carry)
-                .agg(F.sum("valence").alias("raw_sum"), F.count(F.lit(1)).alias("n_hits")))
+                .agg(F.sum("valence").alias("raw_sum"), F.count(F.lit(1)).alias("n_hits"),
+                     count_if(F.contains("token", F.lit(" "))).alias("n_phrases")))
 
     def score_keyed(self, docs: DataFrame, key: str, text: str,
-                    out: str = "sentiment_score", partitioned: bool = False) -> DataFrame:
-        """Add column ``out`` to ``docs``, whose ``key`` must be unique.
+                    out: str = "sentiment_score", partitioned: bool = False, counts: tuple[str, ...] = ()) -> DataFrame:
+        """Add column ``out``, and ``counts`` of :meth:`sums`, to ``docs``, whose
+        ``key`` must be unique.
 
         NULL text scores NULL; text without hits scores 0.0. Unless
         ``partitioned`` says ``docs`` is already hash-partitioned by ``key``,
@@ -257,12 +294,12 @@ class Scorer:
         if not partitioned:
             row = F.xxhash64(*[F.col(c) for c in docs.columns])
             d = d.repartition(F.col(key), row).withColumn("_row", row)
-        sums = self.sums(d, key, text, carry=tuple(keys[1:])).select(*keys, "raw_sum")
+        sums = self.sums(d, key, text, carry=tuple(keys[1:])).select(*keys, "raw_sum", *counts)
         joined = d.join(sums, keys, "left")
         total = F.coalesce(F.col("raw_sum"), _dec("0"))
         score = F.when(F.col(text).isNotNull(),
                        normalize(emphasized_sum(total, F.col(text), self.rules), self.rules))
-        return joined.withColumn(out, score).select(*docs.columns, out)
+        return joined.withColumn(out, score).select(*docs.columns, out, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
 
     def score_column(self, df: DataFrame, text: str, out: str = "sentiment_score") -> DataFrame:
         """Add column ``out`` to any table, keyed or not, repeats kept.

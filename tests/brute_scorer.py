@@ -3,6 +3,7 @@ the DataFrame scorer against it. Exact arithmetic with Decimal."""
 
 import math
 import string
+import unicodedata
 from decimal import Decimal
 
 WHITE = set("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000"
@@ -38,12 +39,37 @@ def is_caps(tok):
     return tok.isupper()
 
 
-def hit_values(text, lexicon, rules):
-    """[(position, token, valence, caps_moved, degree_changed, negated)]"""
-    toks = [strip(t) for t in tokens(text)]
-    low = [t.lower() for t in toks]
+def symbols_apart(text):
+    """White space around each run of symbols that are not ASCII."""
+    out, inside = [], False
+    for ch in text:
+        symbol = ord(ch) > 127 and unicodedata.category(ch)[0] == "S"
+        joins = inside and ch in "\u200d\ufe0f"
+        if (symbol or joins) != inside:
+            out.append(" ")
+        inside = symbol or joins
+        out.append(ch)
+    return "".join(out)
+
+
+def with_phrases(toks, lexicon):
+    """Tokens with each phrase in its first token's place and None behind it."""
+    out, i = [], 0
+    while i < len(toks):
+        n = next((n for n in range(min(6, len(toks) - i), 1, -1) if " ".join(toks[i:i + n]).lower() in lexicon), 1)
+        out += [" ".join(toks[i:i + n]), *[None] * (n - 1)]
+        i += n
+    return out
+
+
+def hit_values(text, lexicon, rules, full=False):
+    """[(position, token, valence, caps_moved, degree_changed, negated)];
+    ``full`` also reads phrases and symbols stuck to words."""
+    toks = [strip(t) for t in tokens(symbols_apart(text) if full else text)]
     n_caps = sum(1 for t in toks if is_caps(t))
     caps_diff = 0 < n_caps < len(toks)
+    toks = with_phrases(toks, lexicon) if full else toks
+    low = [t and t.lower() for t in toks]
     contrast = next((i for i, w in enumerate(low) if rules.get(w, (None,))[0] == "contrast"), None)
     out = []
     for i, w in enumerate(low):
@@ -51,7 +77,7 @@ def hit_values(text, lexicon, rules):
             continue
         v = Decimal(str(lexicon[w]))
         sign = lambda x: (x > 0) - (x < 0)
-        caps = caps_diff and is_caps(toks[i]) and v != 0
+        caps = caps_diff and all(map(is_caps, toks[i].split(" "))) and v != 0
         if caps:
             v += sign(v) * Decimal("0.733")
         degree = neg = False
@@ -74,10 +100,10 @@ def hit_values(text, lexicon, rules):
     return out
 
 
-def score(text, lexicon, rules):
+def score(text, lexicon, rules, full=False):
     if text is None:
         return None
-    s = sum((h[2] for h in hit_values(text, lexicon, rules)), Decimal(0))
+    s = sum((h[2] for h in hit_values(text, lexicon, rules, full)), Decimal(0))
     if s != 0:
         sg = 1 if s > 0 else -1
         e = min(text.count("!"), 4)

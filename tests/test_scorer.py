@@ -168,3 +168,24 @@ def test_hot_text_in_a_third_of_rows_keeps_every_row(spark, toy_scorer):
     assert counts[None] == (3, None)
     assert counts["good day"][0] == 5 and counts["good day"][1] == pytest.approx(0.4588, abs=1e-4)
     assert counts["post 1 is bad"][1] == pytest.approx(-0.4588, abs=1e-4)
+
+
+def test_phrases_and_symbols_match_direct_rules(spark, data_root):
+    t = Tables(spark, f"{data_root}/odd")
+    lexicon, rules = _brute_tables(t)
+    phrases = [p for p in lexicon if " " in p]
+    assert phrases
+    # Made-up endings of real bodies.
+    ends = ["", " no doubt, great😀", " NO DOUBT but GREAT❤️\u200d🔥good", " not so ((great))👍🏽👍 no no doubt", " " + " ".join(phrases).upper(), "\n".join(phrases) + " $€5"]
+    texts = t.raw_posts.where(F.length("text_content") > 20).select("id", "text_content").limit(600).collect()
+    made = [(f"{r.id}-{i}", r.text_content + ends[i % len(ends)]) for i, r in enumerate(texts)]
+    made += [("none", None), ("empty", ""), ("blank", "  "), ("alone", "no doubt"), ("control", "\x01no doubt\x02 great")]
+    posts = spark.createDataFrame(made, "id string, text_content string")
+    got = {r.id: r for r in scorer_views.phrase_emoji_scores(posts, t.lexicon, t.rule_words).collect()}
+    assert len(got) == len(made)
+    for key, text in made:
+        for column, full in (("sentiment_score", False), ("full_score", True)):
+            want = brute_scorer.score(text, lexicon, rules, full)
+            assert got[key][column] == (want if want is None else pytest.approx(want, abs=1e-4)), (column, text)
+        assert got[key].n_phrases == sum(" " in h[1] for h in brute_scorer.hit_values(text or "", lexicon, rules, True))
+    assert got["alone"].n_phrases == 1
