@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postmood import schemas
+from postmood.operators import loads
 from postmood.session import ensure_utc
 
 # Microsecond timestamps with offset, so JSON files keep full precision.
@@ -27,6 +29,33 @@ def read_landed_listings(spark: SparkSession, landing_dir: str, fmt: str = "json
     return frame.select(*schemas.LISTING_COLUMNS)
 
 
+def read_listing_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every line of the landed JSON files: the listing's columns and
+    ``raw_line``, which is NULL for an intact line. A line that is no complete
+    record, or has a value of the wrong type, comes back whole in ``raw_line``
+    and NULL in all other columns, since none of its fields can be trusted."""
+    ensure_utc(spark)
+    lines = (spark.read.schema(T.StructType([*schemas.LISTING_FILE.fields, T.StructField("raw_line", T.StringType())]))
+             .option("basePath", landing_dir).option("timestampFormat", TS_FORMAT).option("mode", "PERMISSIVE")
+             .option("columnNameOfCorruptRecord", "raw_line").json(landing_dir))
+    intact = F.col("raw_line").isNull()
+    return lines.select("raw_line", *[F.when(intact, F.col(name)).alias(name) for name in schemas.LISTING_COLUMNS])
+
+
+def load_listing_lines(spark: SparkSession, landing_dir: str, stage_dir: str) -> DataFrame:
+    """Read all landed lines once and publish the broken ones, as they landed,
+    in the quarantine table ``<stage_dir>/broken_lines``. Returns all lines from
+    ``<stage_dir>/listing_lines``; :func:`intact_listings` are the daily job's input."""
+    lines = loads.replace_stage(read_listing_lines(spark, landing_dir), f"{stage_dir}/listing_lines")
+    loads.replace_stage(lines.where("raw_line is not null").select("raw_line"), f"{stage_dir}/broken_lines")
+    return lines
+
+
+def intact_listings(lines: DataFrame) -> DataFrame:
+    """The listing records among landed lines."""
+    return lines.where("raw_line is null").select(*schemas.LISTING_COLUMNS)
+
+
 def land_listings(listings: DataFrame, landing_dir: str, fmt: str = "json") -> None:
     """Write listing records as files per community folder (one landing)."""
     writer = listings.write.mode("append").partitionBy("community")

@@ -3,6 +3,7 @@
 from collections import Counter
 
 from postmood import schemas
+from postmood.operators import loads
 from postmood.operators.scoring import Scorer
 from postmood.sources import files, jdbc
 from postmood.sources.tables import Tables, texts_table
@@ -52,3 +53,21 @@ def test_table_statements_use_the_types_of_each_database(spark):
         assert statement.startswith("CREATE TABLE analytics_posts (post_id VARCHAR(50) NOT NULL PRIMARY KEY, title ")
         assert "CLOB" not in statement and "sentiment_score DECIMAL(5,2)" in statement.replace("NUMERIC", "DECIMAL")
         assert "text_content TEXT" in statement or "text_content LONGTEXT" in statement
+
+
+def test_broken_lines_are_set_aside_whole(spark, sf001, tmp_path):
+    # Made-up damage: cut off, no JSON at all, a wrong type, and two records in one line.
+    broken = ['{"batch_id":7,"listing_pos":3,"title":"half', "\\x00 ?? é", '{"id":"a","score":"many"}', '[1,', '{"id":"b"']
+    good = ['{"id":"c","title":"","selftext":"two\\nlines \\u00e9 \\"q\\"","batch_id":1}', '{}', '{"id":"d","unknown":[1]}']
+    landing, stage = tmp_path / "landing", str(tmp_path / "stage")
+    landing.mkdir()
+    (landing / "one.json").write_text("\n".join(v for pair in zip(broken, good + good) for v in pair), encoding="utf-8")
+    lines = files.load_listing_lines(spark, str(landing), stage)
+    rows = lines.collect()
+    assert sorted(r.raw_line for r in rows if r.raw_line is not None) == sorted(broken)
+    assert all(value is None for r in rows if r.raw_line is not None for value in r[1:])
+    kept = files.intact_listings(lines)
+    assert kept.columns == schemas.LISTING_COLUMNS
+    assert sorted(str((r.id, r.title, r.selftext)) for r in kept.collect()) == sorted(str(v) for v in [
+        ("c", "", 'two\nlines é "q"'), (None, None, None), ("d", None, None), ("c", "", 'two\nlines é "q"'), (None, None, None)])
+    assert sorted(r.raw_line for r in loads.read_stage(spark, f"{stage}/broken_lines").collect()) == sorted(broken)
