@@ -73,32 +73,54 @@ def similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndar
     return grid[likelihood.argmax(axis=0), 0]
 
 
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the stretches that start at ``starts``."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the sets of each component, found by going from linked
-    set to linked set; no more links than sets."""
+    set to linked set; no more links than sets.
+
+    Two sets as alike as ``percent`` share one of their rarest shingles: of each
+    set, those that are left when all but one of the shingles it must share are
+    taken away. Only sets that meet there are compared in full.
+    """
     sizes = np.array([len(s) for s in sets])
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    marked = np.zeros(int(flat.max()) + 1, dtype=np.int32)
-    left = np.ones(len(sets), dtype=bool)
-    pool, of_pool = np.arange(len(sets)), flat
+    begins, of_set = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sets)), sizes)
+    flat = flat[np.lexsort((flat, np.bincount(flat)[flat], of_set))]  # rare ones first
+    rare = _spans(begins, sizes - -(-percent * sizes // 100) + 1)
+    rare = rare[np.argsort(flat[rare], kind="stable")]
+    shingle, owner = flat[rare], of_set[rare]  # the sets that have each shingle among their rarest
+    own_rare = np.split(flat[np.sort(rare)], np.cumsum(np.bincount(of_set[rare], minlength=len(sets)))[:-1])
+    bounds = np.searchsorted(shingle, np.arange(int(flat.max()) + 2))
+    marked = np.zeros(len(bounds), dtype=np.int32)
+    left, n_left, n_listed = np.ones(len(sets), dtype=bool), len(sets), len(sets)
     found = []
     for first in range(len(sets)):
         if not left[first]:
             continue
-        left[first] = False
-        reached = [first]
-        while reached and left.any():
+        left[first], reached = False, [first]
+        n_left -= 1
+        while reached and n_left:
             x = reached.pop()
-            if left[pool].mean() < 0.7:  # leave out what has been reached
-                pool = pool[left[pool]]
-                of_pool = np.concatenate([flat[bounds[i]:bounds[i + 1]] for i in pool])
-            own = flat[bounds[x]:bounds[x + 1]]
+            if n_left < 0.5 * n_listed:  # leave out what has been reached
+                stay = left[owner]
+                shingle, owner, n_listed = shingle[stay], owner[stay], n_left
+                bounds = np.searchsorted(shingle, np.arange(len(marked)))
+            lists = own_rare[x]
+            near = owner[_spans(bounds[lists], bounds[lists + 1] - bounds[lists])]
+            near = np.unique(near[left[near]])
+            if not len(near):
+                continue
+            own = flat[begins[x]:begins[x] + sizes[x]]
             marked[own] = 1
-            common = np.add.reduceat(marked[of_pool], np.concatenate([[0], np.cumsum(sizes[pool])[:-1]]))
+            common = np.add.reduceat(marked[flat[_spans(begins[near], sizes[near])]], np.cumsum(sizes[near]) - sizes[near])
             marked[own] = 0
-            near = pool[left[pool] & (100 * common >= percent * (sizes[pool] + sizes[x] - common))].tolist()
+            near = near[100 * common >= percent * (sizes[near] + sizes[x] - common)].tolist()
             left[near] = False
+            n_left -= len(near)
             found += [(x, y) for y in near]
             reached += near
     return found
@@ -113,10 +135,10 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 sizes.append(len(elements))
                 names.append(_name(elements) if len(elements) else None)
                 registers.append(sketch(elements).tobytes() if len(elements) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(registers, pa.binary())],
-                                             names=["doc_id", "n_shingles", "name", "registers"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(registers, pa.binary())],
+                                             names=["doc_id", "digest", "n_shingles", "name", "registers"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, name long, registers binary")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).mapInArrow(run, "doc_id long, digest long, n_shingles long, name long, registers binary")
 
 
 def _name(elements: np.ndarray) -> int:
@@ -177,6 +199,23 @@ def _confirmed_links(docs: DataFrame, sketches: DataFrame, groups: DataFrame, si
     return full.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
+                     block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """(doc_id, digest, n_shingles, component) of every row: documents with one
+    component hang together by links of at least ``percent`` percent Jaccard
+    similarity. ``digest`` is xxhash64 of the text, which tells the texts of one
+    id apart. Texts without words have no component."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sketches = staged(_sketches(docs, shingle_words))
+    sets = sketches.where("name is not null").dropDuplicates(["name"]).select("name", "n_shingles", "registers")
+    groups = connected_components(_loose_links(sets))
+    links = _confirmed_links(docs, sketches, groups, shingle_words, percent, block_shingles)
+    joined = connected_components(links)
+    worded = sketches.where("name is not null").join(joined, F.col("name") == F.col("node"), "left")
+    return (worded.select("doc_id", "digest", "n_shingles", F.coalesce("component", "name").alias("component"))
+            .union(sketches.where("name is null").select("doc_id", "digest", "n_shingles", "name")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
                     block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Component of every document under links of at least ``percent`` percent
@@ -188,18 +227,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     are judged text by text, and a NULL id takes part without naming a
     component unless all ids of it are NULL.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = staged(_sketches(docs, shingle_words))
-    sets = sketches.where("name is not null").dropDuplicates(["name"]).select("name", "n_shingles", "registers")
-    groups = connected_components(_loose_links(sets))
-    links = _confirmed_links(docs, sketches, groups, shingle_words, percent, block_shingles)
-    joined = connected_components(links)
-
-    worded = sketches.where("name is not null").select("doc_id", "n_shingles", "name")
-    worded = (worded.join(joined, worded["name"] == joined["node"], "left")
-              .select("doc_id", "n_shingles", F.coalesce("component", "name").alias("component")))
+    rows = duplicate_groups(docs, shingle_words, percent, block_shingles)
+    worded = rows.where("component is not null").drop("digest")
     least = worded.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    alone = sketches.where("name is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    alone = rows.where("component is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return (worded.join(least, "component").select("doc_id", "n_shingles", "component_id").union(alone)
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 

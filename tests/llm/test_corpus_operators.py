@@ -4,6 +4,7 @@ they return."""
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -115,6 +116,36 @@ def test_near_duplicates_against_all_pairs(docs):
     assert near_dedup.near_duplicates(empty(docs)).count() == 0
 
 
+def test_links_within_a_loose_group():
+    rng = np.random.default_rng(9)
+    for n, letters, percent in ((1, 9, 80), (60, 12, 80), (200, 14, 60), (300, 11, 100), (150, 400, 80)):
+        sets = [np.unique(rng.integers(0, letters, rng.integers(1, 12))).astype(np.uint64) for _ in range(n)]
+        group = list(range(n))
+        for _ in range(n):
+            before = list(group)
+            for a in range(n):
+                for b in range(a):
+                    common = len(np.intersect1d(sets[a], sets[b], assume_unique=True)) if group[a] != group[b] else 0
+                    if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+                        old, new = max(group[a], group[b]), min(group[a], group[b])
+                        group = [new if g == old else g for g in group]
+            if group == before:
+                break
+        got = list(range(n))
+        for x, y in near_dedup.links_within(sets, percent):
+            got = [min(got[x], got[y]) if g in (got[x], got[y]) else g for g in got]
+        assert got == group
+
+
+def test_many_sets_with_a_common_part_but_no_links():
+    rng = np.random.default_rng(10)
+    common = np.arange(60, dtype=np.uint64)
+    sets = [np.concatenate([common, rng.integers(100, 2 ** 60, 40).astype(np.uint64)]) for _ in range(30_000)]
+    start = time.monotonic()
+    assert near_dedup.links_within(sets, 80) == []
+    assert time.monotonic() - start < 60  # comparing all pairs would take minutes
+
+
 def test_pipeline_keeps_one_near_duplicate_without_ids(spark):
     other = " ".join(reversed(BASE.split()))
     rows = [(1, BASE), (None, BASE), (None, other), (None, other), (None, "a text of its own that nothing else is like")]
