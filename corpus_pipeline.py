@@ -20,39 +20,56 @@ from postmood.operators.sizing import broadcast_if_small
 from postmood.session import fresh_dir
 
 
+def carried(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, own): the text, and all other columns in one. Whatever a
+    table's own columns are called, the operators can't clash with them."""
+    own = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    return docs.select("doc_id", "text", F.struct(*own).alias("own"))
+
+
+def restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The table's own columns, with the text as the operators left it."""
+    return docs.select(*[F.col("text") if name == "text" else F.col("own")[name].alias(name) for name in columns])
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the base rules and are mostly content. The
     model is trained on labelled documents of the corpus as it came in."""
     corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = quality.train_line_model(corpus, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.judge(docs, model).where("kept").select(docs.columns)
+    return restored(quality.judge(carried(docs), model).where("kept"), docs.columns)
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that an earlier document has; documents that consist of
     such lines only are dropped."""
-    left = line_dedup.drop_repeated_lines(docs)
-    return left.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    left = line_dedup.drop_repeated_lines(carried(docs))
+    return restored(left.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the
-    smallest id. Repeated rows are reduced to one; an id that also stands for
-    another text keeps that text. Documents without an id go by a hash of their
-    text that is larger than usual ids, so those with an id are kept first."""
+    smallest id. Repeated rows are reduced to one; texts that share an id are
+    judged one by one. Documents without an id go by a hash of their text that
+    is larger than usual ids, so those with an id are kept first."""
     hashed = F.xxhash64("text").bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", hashed))
-    ids = staged(near_dedup.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("_key")).agg(F.max("kept").alias("kept"), F.count("*").alias("n")))
-    gone, several = ids.where("not kept").select("_key"), ids.where("kept and n > 1").select("_key")
-    single = keyed.join(broadcast_if_small(gone.union(several)), "_key", "left_anti")
-    repeated = keyed.join(broadcast_if_small(several), "_key", "left_semi").dropDuplicates(["_key", "text"])
-    return single.unionByName(repeated).select(docs.columns)
+    keyed = carried(docs).withColumn("key", F.coalesce("doc_id", hashed)).withColumn("digest", F.xxhash64("text"))
+    rows = near_dedup.duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "text"))
+    texts = staged(rows.groupBy(F.col("doc_id").alias("key"), "digest").agg(F.first("component").alias("component"), F.count("*").alias("n")))
+    place = F.struct("key", "digest")
+    kept = texts.where("component is not null").groupBy("component").agg(F.min(place).alias("place")).select("place.*")
+    gone = texts.where("component is not null").select("key", "digest").join(kept, ["key", "digest"], "left_anti")
+    several = texts.where("n > 1").select("key", "digest").join(gone, ["key", "digest"], "left_anti")
+    gone, several = staged(gone), staged(several)
+    single = keyed.join(broadcast_if_small(gone.union(several)), ["key", "digest"], "left_anti")
+    repeated = keyed.join(broadcast_if_small(several), ["key", "digest"], "left_semi").dropDuplicates(["key", "digest"])
+    return restored(single.unionByName(repeated), docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of personal data in its place."""
-    found = pii.find_pii(docs)
-    return found.withColumn("text", pii.masked(F.col("text"), F.col("pii"))).select(docs.columns)
+    found = pii.find_pii(carried(docs))
+    return restored(found.withColumn("text", pii.masked(F.col("text"), F.col("pii"))), docs.columns)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
