@@ -25,7 +25,17 @@ TEMPLATES = {
             "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
             "Released under the MIT License."],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+                     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+                     "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+                     "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+                     "in the documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the "
+                     "names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
                      "Licensed under the BSD 3-Clause License."],
+    "BSD-2-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+                     "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+                     "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+                     "in the documentation and/or other materials provided with the distribution.",
+                     "Licensed under the BSD 2-Clause License."],
     "GPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
@@ -34,15 +44,30 @@ TEMPLATES = {
                 "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
                 "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
                 "This work is licensed under the GNU General Public License, version 2.", "GNU General Public License Version 2, June 1991"],
+    "LGPL-2.1": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                 "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+                 "This work is licensed under the GNU Lesser General Public License, version 2.1.", "GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+                 "This work is licensed under the GNU Lesser General Public License, version 3.", "GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+                 "This work is licensed under the GNU Affero General Public License, version 3.", "GNU Affero General Public License Version 3, 19 November 2007"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0"],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
     "CC-BY-NC-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC 4.0."],
+    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."],
+    "CC-BY-ND-4.0": ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "Licensed under CC BY-ND 4.0."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work.", "Released under CC0 1.0."],
 }
 #: Names of files that speak for their whole directory.
 LICENSE_FILE = r"(?i)^(?:licen[cs]e|copying)(?:\.[a-z]+)?$"
 MIN_COSINE = 0.75
+#: Two licences are too close to call if the cosines differ by less than this, the
+#: notice has the same words in common with both, and lacks one that only the
+#: closer template has, such as the version.
+MIN_LEAD = 0.05
 
 
 def _terms(line: str) -> list[str]:
@@ -59,12 +84,13 @@ class Templates:
     def __init__(self, lines_with: dict[str, int], n_lines: int, templates: dict[str, list[str]]):
         self.idf = {t: math.log((n_lines + 2) / (lines_with.get(t, 0) + 1)) for t in vocabulary(templates)}
         self.other = sum(self.idf.values()) / max(len(self.idf), 1)
-        self.names, self.having = [], {}
+        self.names, self.words, self.having = [], [], {}
         for name, texts in templates.items():
             for terms in map(_terms, texts):
                 for t, weight in self.vector(terms).items():
                     self.having.setdefault(t, []).append((len(self.names), weight))
                 self.names.append(name)
+                self.words.append(set(terms))
         self.longest = max((len(_terms(text)) for texts in templates.values() for text in texts), default=0) * 5 // 4
 
     def vector(self, terms: list[str]) -> dict[str, float]:
@@ -72,24 +98,53 @@ class Templates:
         length = math.sqrt(sum(w * w for w in weights.values())) or 1.0
         return {t: w / length for t, w in weights.items()}
 
-    def best(self, terms: list[str]) -> tuple[float, str]:
+    def telling(self, min_cosine: float = MIN_COSINE) -> set[str]:
+        """Words of which every notice that reaches the cosine has at least one:
+        without a template's rarest words the rest can't reach it."""
+        found, weights = set(), [{} for _ in self.names]
+        for term, having in self.having.items():
+            for i, weight in having:
+                weights[i][term] = weight
+        for vector in weights:
+            left = 1.0
+            for term in sorted(vector, key=vector.get, reverse=True):
+                if left < min_cosine ** 2 - 1e-9:
+                    break
+                found.add(term)
+                left -= vector[term] ** 2
+        return found
+
+    def best(self, terms: list[str], min_cosine: float = 0.0) -> tuple[float, float, str]:
+        """How much of the words the closest template explains, the cosine, and
+        the licence, which is empty if two are too close to call."""
+        counts = Counter(terms)
+        length = math.sqrt(sum((n * self.idf.get(t, self.other)) ** 2 for t, n in counts.items())) or 1.0
         cosines = [0.0] * len(self.names)
-        for t, weight in self.vector(terms).items():
-            for i, other in self.having.get(t, ()):
-                cosines[i] += weight * other
-        return max(zip(cosines, self.names))
-
-    def best_run(self, lines: list[list[str]], telling: set[str]) -> tuple[float, str]:
-        """The best of all runs of lines around a telling word that are not much
-        longer than the longest template; a single line may have any length."""
-        best, tried = (0.0, ""), set()
+        for t, n in counts.items():
+            if t in self.having:
+                weight = n * self.idf[t] / length
+                for i, other in self.having[t]:
+                    cosines[i] += weight * other
+        cosine, name = max(zip(cosines, self.names))
+        if cosine < min_cosine:
+            return 0.0, 0.0, ""
+        closest = self.words[cosines.index(cosine)]
+        unclear = any(other != name and cosine - c < MIN_LEAD and not closest <= words and words.intersection(terms) == closest.intersection(terms)
+                      for c, other, words in zip(cosines, self.names, self.words))
+        return cosine * length, cosine, "" if unclear else name
+
+    def best_run(self, lines: list[list[str]], telling: set[str], min_cosine: float = MIN_COSINE) -> tuple[float, float, str]:
+        """The run of lines of which a template explains most, among those that
+        reach the cosine: runs around a telling word, not much longer than the
+        longest template. A single line may have any length."""
+        best, tried = (0.0, 0.0, ""), set()
         for at in (i for i, terms in enumerate(lines) if not telling.isdisjoint(terms)):
             before, first = 0, at
             while first >= 0 and (first == at or before + len(lines[at]) <= self.longest):
                 size, end = before + len(lines[at]), at + 1
                 while (first, end) not in tried:
                     tried.add((first, end))
-                    best = max(best, self.best([t for terms in lines[first:end] for t in terms]))
+                    best = max(best, self.best([t for terms in lines[first:end] for t in terms], min_cosine))
                     size += len(lines[end]) if end < len(lines) else self.longest + 1
                     if size > self.longest:
                         break
@@ -111,7 +166,8 @@ def _lines(batch: pa.RecordBatch) -> Iterator[list[list[str]]]:
 
 def own_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None, min_cosine: float = MIN_COSINE) -> DataFrame:
     """(path, license, cosine) of the files with a licence notice in any lines;
-    of several notices the closest to its template counts."""
+    of several notices the one that a template explains most of counts. A notice
+    that fits two licences equally well gives none."""
     templates = templates or TEMPLATES
     known = vocabulary(templates)
 
@@ -126,14 +182,13 @@ def own_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None
 
     counts = {r.term: r.n for r in files.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
     model = Templates(counts, counts.pop("", 0), templates)
-    # A notice that reaches the cosine holds at least one of a template's telling words.
-    telling = {t for t in known if t.startswith(("licen", "cc", "redistribut", "permission", "copyright", "public", "waived"))}
+    telling = model.telling(min_cosine)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = {row: x for row, lines in enumerate(_lines(batch)) if (x := model.best_run(lines, telling))[0] >= min_cosine}
-            yield pa.RecordBatch.from_arrays([batch.column("path").take(pa.array(list(best), pa.int64())), pa.array([x[1] for x in best.values()], pa.string()),
-                                              pa.array([x[0] for x in best.values()], pa.float64())], names=["path", "license", "cosine"])
+            best = {row: x for row, lines in enumerate(_lines(batch)) if (x := model.best_run(lines, telling, min_cosine))[2]}
+            yield pa.RecordBatch.from_arrays([batch.column("path").take(pa.array(list(best), pa.int64())), pa.array([x[2] for x in best.values()], pa.string()),
+                                              pa.array([x[1] for x in best.values()], pa.float64())], names=["path", "license", "cosine"])
 
     found = files.where("path is not null").select("path", "text").mapInArrow(scan, "path string, license string, cosine double")
     return found.groupBy("path").agg(F.max_by("license", F.struct("cosine", "license")).alias("license"), F.max("cosine").alias("cosine"))

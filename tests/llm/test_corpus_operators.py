@@ -266,7 +266,7 @@ def test_commented_licenses_in_a_corpus_of_any_size():
             model = licenses.Templates(counts, lines, licenses.TEMPLATES)
             for line, name in (("# Released under the MIT License.", "MIT"), (" * Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
                                ("// Frobnicator: released under the MIT License.", "MIT")):
-                cosine, found = model.best(licenses._terms(line))
+                _, cosine, found = model.best(licenses._terms(line))
                 assert found == name and cosine >= licenses.MIN_COSINE
 
 
@@ -287,3 +287,20 @@ import os"""
     files += [(f"other/{i}", "some line of prose about the software\n" * 20) for i in range(20)]
     got = {r.path: r.license for r in licenses.own_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"gpl2.c": "GPL-2.0", "gpl3.c": "GPL-3.0", "bsd.py": "BSD-3-Clause", "COPYING": "GPL-3.0"}
+
+
+def test_licenses_that_differ_in_a_few_words(spark):
+    # Each licence's own notices, wrapped and commented as in source files.
+    wrap = lambda text: "\n".join("# " + " ".join(text.split()[i:i + 11]) for i in range(0, len(text.split()), 11))
+    files = [(f"{name}/{i}.py", f"import os\n{wrap(text)}\nprint(1)") for name, texts in licenses.TEMPLATES.items() for i, text in enumerate(texts)]
+    files += [(f"prose/{i}", "some line of prose about the software and the public\n" * 20) for i in range(200)]
+    files.append(("unclear.py", "This work is licensed under the GNU General Public License."))
+    got = {r.path: r.license for r in licenses.own_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {path: path.split("/")[0] for path, _ in files if path.endswith(".py") and path != "unclear.py"}
+
+
+def test_own_license_templates(spark):
+    # An invented licence without any of the usual words.
+    own = {"House": ["Guests of the house might bake these cookies whenever they like."]}
+    files = [("a", "x = 1\n// Guests of the house might bake\n// these cookies whenever they like."), ("b", "the house of the guests")]
+    assert [(r.path, r.license) for r in licenses.own_licenses(spark.createDataFrame(files, "path string, text string"), own).collect()] == [("a", "House")]
