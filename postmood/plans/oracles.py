@@ -5,7 +5,7 @@ by query name. Each runs over the tables registered as views under their
 names.
 """
 
-from postmood.plans import annotations, dashboard, etl, listings, post_history, report_totals, scorer_views, tables_audit
+from postmood.plans import annotations, dashboard, etl, listings, mood_changes, post_history, report_totals, scorer_views, tables_audit
 
 ORACLES: dict[str, str] = {
     "sentiment_distribution": dashboard.SENTIMENT_DISTRIBUTION_SQL,
@@ -57,5 +57,7 @@ ORACLES: dict[str, str] = {
     "post_version_history": post_history.POST_VERSION_HISTORY_SQL,
     "missed_fetch_days": post_history.MISSED_FETCH_DAYS_SQL,
     "report_totals_upkeep": report_totals.REPORT_TOTALS_SQL,
+    "sentiment_change_drivers": mood_changes.SENTIMENT_CHANGE_DRIVERS_SQL,
+    "lasting_mood_change": mood_changes.LASTING_MOOD_CHANGE_SQL,
     "erase_deleted_posts": post_history.ERASE_DELETED_POSTS_SQL,
 }

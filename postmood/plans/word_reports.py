@@ -1,5 +1,6 @@
 """Reports on words and sentences: what negative posts are about, which way
-unknown words lean, and how sentiment moves within a post.
+unknown words lean, how sentiment moves within a post, and which communities
+use the same words.
 """
 
 from __future__ import annotations
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from postmood.functions import columns as fc
 from postmood.functions import text as tx
-from postmood.operators import loads
+from postmood.operators import ingest, loads
 from postmood.operators.scoring import Scorer
 from postmood.operators.sizing import broadcast_if_small
+from postmood.plans.listings import flat_valid
 from postmood.session import fresh_dir
 from postmood.sources.tables import Tables
 
@@ -99,6 +101,42 @@ def sentence_sentiment(raw: DataFrame, scorer: Scorer) -> DataFrame:
         fc.count_if(score < -fc.LABEL_THRESHOLD).alias("n_negative"))
 
 
+def suggest_communities(posts: DataFrame, communities: DataFrame, stage_path: str) -> DataFrame:
+    """Untracked communities whose posts use the words of a tracked one.
+
+    A word weighs the share of a community's posts that have it, times the
+    logarithm of how few communities use it at all; ``similarity`` is the cosine
+    of two communities' weights. Each untracked community gets the tracked one
+    most similar to it, the first name of equals. ``posts`` holds each post
+    once. The weights are written to ``stage_path``; from there on, work grows
+    with the words and communities, not with the posts.
+    """
+    text = F.concat_ws("\n", "title", "text_content")
+    words = distinct_words("text", tx.HAS_LETTER)
+    # Every post also counts under the NULL word: the number of posts.
+    counted = (posts.select("community", text.alias("text")).select("community", F.explode(F.concat(words, F.array(F.lit(None).cast("string")))).alias("word"))
+               .groupBy("community", "word").agg(F.count(F.lit(1)).alias("n")))
+    counted = loads.replace_stage(counted, stage_path)
+    totals = counted.where("word is null").select("community", F.col("n").alias("n_posts"))
+    users = counted.where("word is not null").groupBy("word").agg(F.count(F.lit(1)).alias("users"))
+    n_communities = totals.count()
+    tracked = communities.where("tracked").select("community", F.lit(True).alias("tracked"))
+    about = totals.join(broadcast_if_small(tracked), "community", "left")
+    rare = F.log(F.lit(n_communities) / F.col("users"))
+    weights = (counted.join(users.where(F.col("users") < n_communities), "word").join(broadcast_if_small(about), "community")
+               .select("community", "tracked", "word", (F.col("n") / F.col("n_posts") * rare).alias("weight")))
+    norms = weights.groupBy("community").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    ours = weights.where("tracked").select("word", F.col("community").alias("nearest"), F.col("weight").alias("other"))
+    common = (weights.where("tracked is null").join(ours, "word").groupBy("community", "nearest")
+              .agg(F.sum(F.col("weight") * F.col("other")).alias("product")))
+    norms = broadcast_if_small(norms)
+    similar = (common.join(norms, "community").join(norms.select(F.col("community").alias("nearest"), F.col("norm").alias("other")), "nearest")
+               .withColumn("similarity", F.col("product") / (F.col("norm") * F.col("other"))))
+    # Sums differ in their last digits with the order of rows; these don't break ties.
+    best = F.min(F.struct((-F.round("similarity", 12)).alias("order"), "nearest", "similarity")).alias("best")
+    return similar.groupBy("community").agg(best).join(broadcast_if_small(totals), "community").select("community", "n_posts", "best.nearest", "best.similarity")
+
+
 # ---------------------------------------------------------------------------
 # Entry points over a folder of tables
 # ---------------------------------------------------------------------------
@@ -116,3 +154,8 @@ def unknown_word_polarity_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentence_sentiment_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return sentence_sentiment(t.raw_posts, Scorer(t.lexicon, t.rule_words))
+
+
+def suggest_communities_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return suggest_communities(ingest.first_wins_dedup(flat_valid(t.listings)), t.communities, fresh_dir(spark, "community_words"))

@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from postmood.operators import ingest
 from postmood.operators.scoring import Scorer
 from postmood.plans import word_reports
+from postmood.plans.listings import flat_valid
 from postmood.sources.tables import Tables
 
 PUNCT = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -109,3 +111,23 @@ def test_sentence_breaks(t):
     raw = t.spark.createDataFrame(rows, "id string, text_content string")
     got = {r["id"]: (r["n_sentences"], r["avg_score"] is None) for r in word_reports.sentence_sentiment(raw, Scorer(t.lexicon, t.rule_words)).collect()}
     assert got == {"a": (4, False), "b": (0, True), "c": (1, False)}
+
+
+def test_suggest_communities(t, tmp_path):
+    posts = ingest.first_wins_dedup(flat_valid(t.listings))
+    n_posts, counts = Counter(), defaultdict(Counter)
+    for r in posts.collect():
+        n_posts[r["community"]] += 1
+        counts[r["community"]].update(w for w in words_of(f"{r['title'] or ''}\n{r['text_content'] or ''}") if has_letter(w))
+    users = Counter(word for found in counts.values() for word in found)
+    weights = {c: {w: n / n_posts[c] * math.log(len(n_posts) / users[w]) for w, n in found.items()} for c, found in counts.items()}
+    norms = {c: math.sqrt(sum(x * x for x in found.values())) for c, found in weights.items()}
+    tracked = {r["community"] for r in t.communities.where("tracked").collect()}
+    want = {}
+    for c in weights.keys() - tracked:
+        similar = [(-round(dot / norms[c] / norms[o], 12), o) for o in weights.keys() & tracked
+                   if (dot := sum(x * weights[o].get(w, 0) for w, x in weights[c].items())) > 0]
+        if similar:
+            want[c] = (n_posts[c], min(similar)[1], pytest.approx(-min(similar)[0], abs=1e-9))
+    got = {r[0]: tuple(r[1:]) for r in word_reports.suggest_communities(posts, t.communities, str(tmp_path / "w")).collect()}
+    assert got == want and got
