@@ -207,16 +207,24 @@ def test_confusion_and_calibration_are_consistent(t):
     assert at_half["n_correct"] == sum(r["n_posts"] for r in cm if r["label"] == r["predicted"])
 
 
-def test_classifier_beats_majority_on_hold_out(spark, t, tmp_path):
-    scorer = Scorer(t.lexicon, t.rule_words)
-    out = classifier.train_classifier(t.annotations, t.raw_posts, t.listings, scorer, str(tmp_path / "m")).toPandas()
-    assert out["post_id"].is_unique and len(out) > 0
-    acc = (out["label"] == out["predicted"]).mean()
-    majority = out["label"].value_counts(normalize=True).max()
-    assert acc >= majority + 0.10
-    pred = classifier.predict_labels(t.raw_posts, scorer, str(tmp_path / "m")).toPandas()
-    assert pred["confidence"].between(1 / 3 - 1e-9, 1).all()
-    assert set(pred["predicted"]) <= {"positive", "neutral", "negative"}
+def test_classifier_beats_majority_on_hold_out(spark, data_root, tmp_path, monkeypatch):
+    """Both on the hold-out itself and among the predictions for all posts."""
+    folder, root = f"{data_root}/sf0.1", str(tmp_path / "model")
+    held = classifier.train_sentiment_classifier_at(spark, folder, root).toPandas()
+    assert held["post_id"].is_unique and len(held) >= 100
+    assert (held["label"] == held["predicted"]).mean() >= held["label"].value_counts(normalize=True).max() + 0.10
+    monkeypatch.setattr(classifier, "train_classifier", None)  # the saved model is used
+    found = classifier.predict_sentiment_labels_at(spark, folder, root).toPandas()
+    assert found["confidence"].between(1 / 3 - 1e-9, 1).all()
+    assert set(found["predicted"]) <= {"positive", "neutral", "negative"}
+    both = held[["post_id", "label"]].merge(found, on="post_id")
+    assert len(both) > 0 and (both["label"] == both["predicted"]).mean() >= both["label"].value_counts(normalize=True).max() + 0.10
+
+
+def test_classifier_with_few_labels(spark, data_root, tmp_path):
+    for name in ("sf0.001", "odd"):
+        held = classifier.train_sentiment_classifier_at(spark, f"{data_root}/{name}", str(tmp_path / name)).toPandas()
+        assert held["post_id"].is_unique
 
 
 def test_load_run_summary_accounts_for_every_row(t):
