@@ -27,13 +27,16 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def append_unseen(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
-                  key: str) -> None:
+                  key: str, archived: DataFrame | None = None) -> None:
     """Append the rows of ``batch`` (unique by ``key``) that ``path`` lacks.
 
-    Columns are matched by name and cast to the target's types.
+    Columns are matched by name and cast to the target's types. Keys of
+    ``archived``, rows that have left the target, count as stored.
     """
     ensure_table(spark, path, schema)
-    stored = read_target(spark, path, schema)
+    stored = read_target(spark, path, schema).select(key)
+    if archived is not None:
+        stored = stored.union(archived.select(key))
     new = insert_if_absent(batch, stored, key)
     conformed = new.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     conformed.write.mode("append").parquet(path)

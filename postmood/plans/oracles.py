@@ -5,7 +5,7 @@ by query name. Each runs over the tables registered as views under their
 names.
 """
 
-from postmood.plans import annotations, dashboard, etl, listings, mood_changes, post_history, report_totals, scorer_views, tables_audit
+from postmood.plans import annotations, archive, dashboard, etl, listings, mood_changes, post_history, report_totals, scorer_views, tables_audit
 
 ORACLES: dict[str, str] = {
     "sentiment_distribution": dashboard.SENTIMENT_DISTRIBUTION_SQL,
@@ -59,5 +59,6 @@ ORACLES: dict[str, str] = {
     "report_totals_upkeep": report_totals.REPORT_TOTALS_SQL,
     "sentiment_change_drivers": mood_changes.SENTIMENT_CHANGE_DRIVERS_SQL,
     "lasting_mood_change": mood_changes.LASTING_MOOD_CHANGE_SQL,
+    "archive_raw_history": archive.ARCHIVE_RAW_HISTORY_SQL,
     "erase_deleted_posts": post_history.ERASE_DELETED_POSTS_SQL,
 }
