@@ -71,3 +71,15 @@ def test_broken_lines_are_set_aside_whole(spark, sf001, tmp_path):
     assert sorted(str((r.id, r.title, r.selftext)) for r in kept.collect()) == sorted(str(v) for v in [
         ("c", "", 'two\nlines é "q"'), (None, None, None), ("d", None, None), ("c", "", 'two\nlines é "q"'), (None, None, None)])
     assert sorted(r.raw_line for r in loads.read_stage(spark, f"{stage}/broken_lines").collect()) == sorted(broken)
+
+
+def test_quantile_ranges_hold_every_row_once_and_are_even(spark):
+    # Ever more posts per day, some without a date, numbers alike.
+    days = spark.range(20_000).selectExpr("if(id % 50 = 7, null, timestamp'2020-01-01' + make_interval(0, 0, 0, int(1000 * ln(id + 1)))) as day", "id * id as n", "1 as same")
+    for column in ("day", "n"):
+        ranges = jdbc.quantile_ranges(days.select(column), column, 8)
+        sizes = [days.where(condition).count() for condition in ranges]
+        assert len(sizes) == 8 and sum(sizes) == 20_000 and max(sizes) < 2 * 20_000 / 8
+    assert [days.where(condition).count() for condition in jdbc.quantile_ranges(days.select("same"), "same", 8)] == [0, 20_000]
+    assert jdbc.quantile_ranges(days.where("false").select("n"), "n", 8) == ["1 = 1"]
+    assert jdbc.quantile_ranges(days.select("n"), "n", 1) == ["1 = 1"]
