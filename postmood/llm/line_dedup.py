@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.llm import words as W
-from postmood.llm.common import read_documents, staged, text_bytes
-from postmood.operators.sizing import broadcast_if_bounded, broadcast_if_small
+from postmood.llm.common import broadcast_if_light, read_documents, staged, text_bytes
 
 #: With a word edited, shorter lines say too little to count as repeats. Two
 #: characters count as a word in scripts without spaces.
@@ -142,7 +141,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 sizes.append(size)
             yield _rows(batch.column(0), lines, hashes, keys, sizes, "variants")
 
-    made = (docs.join(broadcast_if_small(staged(chosen)), "doc_id").select("doc_id", "text", "lines", "hashes")
+    made = (docs.join(broadcast_if_light(staged(chosen), "size(lines)"), "doc_id").select("doc_id", "text", "lines", "hashes")
             .mapInArrow(make_variants, "doc_id long, line int, hash long, variants array<long>"))
     made = staged(made.select("hash", place.alias("first"), F.posexplode("variants").alias("missing", "variant")))
 
@@ -168,10 +167,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     so repeated rows stay whole.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    repeated = staged(repeated_lines(docs, min_words))
     # While they are few, the repeated lines go to the texts, not the reverse.
-    repeats = broadcast_if_bounded(repeated.groupBy("doc_id").agg(
-        F.collect_set("line").alias("_lines"), F.collect_set("hash").alias("_hashes")), [repeated])
+    repeats = broadcast_if_light(staged(repeated_lines(docs, min_words).groupBy("doc_id").agg(
+        F.collect_set("line").alias("_lines"), F.collect_set("hash").alias("_hashes"))), "size(_lines)")
     names = docs.columns
     text_at = names.index("text")
 

@@ -3,8 +3,9 @@
 Every task turns its share of the vectors into cover trees, block by block,
 and searches them with a tree over the queries. A pair of nodes is passed over
 when even their covering radii leave no score as good as the worst k-th score
-among the queries of the node. Queries go out in batches of bounded size, the
-vectors are never moved, and only the best k of each task are merged.
+among the queries of the node. Queries go out in batches of bounded size, one
+after another, so that no more than one batch is held anywhere; the vectors are
+never moved, and only the best k of each task are merged.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postmood.llm.common import staged
+
 SCALE = 1024
 LEAF = 64
 #: Vectors per tree, and queries sent to the tasks at once.
@@ -134,7 +137,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, max_queries: int
         own = batch.column("vec_id").to_numpy()[rows]
         wanted = _exact(wanted, wanted.shape[1])
         shared = spark.sparkContext.broadcast((wanted, own))
-        result = vectors.mapInArrow(_searcher(shared, k), "query int, query_id long, vec_id long, score long").withColumn("batch", F.lit(number))
+        result = staged(vectors.mapInArrow(_searcher(shared, k), "query int, query_id long, vec_id long, score long").withColumn("batch", F.lit(number)))
+        shared.destroy()
         found = result if found is None else found.unionByName(result)
     order = Window.partitionBy("batch", "query").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
