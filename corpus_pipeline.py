@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from postmood.llm import line_dedup, near_dedup, packing, pii, quality
 from postmood.llm.common import staged
 from postmood.operators.sizing import broadcast_if_small
-from postmood.session import fresh_dir
+from postmood.session import bound_arrow_batches, fresh_dir
 
 
 def carried(docs: DataFrame) -> DataFrame:
@@ -35,6 +35,7 @@ def restored(docs: DataFrame, columns: list[str]) -> DataFrame:
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the base rules and are mostly content. The
     model is trained on labelled documents of the corpus as it came in."""
+    bound_arrow_batches(spark)
     corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = quality.train_line_model(corpus, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return restored(quality.judge(carried(docs), model).where("kept"), docs.columns)
@@ -43,6 +44,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that an earlier document has; documents that consist of
     such lines only are dropped."""
+    bound_arrow_batches(spark)
     left = line_dedup.drop_repeated_lines(carried(docs))
     return restored(left.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs.columns)
 
@@ -52,6 +54,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     smallest id. Repeated rows are reduced to one; texts that share an id are
     judged one by one. Documents without an id go by a hash of their text that
     is larger than usual ids, so those with an id are kept first."""
+    bound_arrow_batches(spark)
     hashed = F.xxhash64("text").bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
     keyed = carried(docs).withColumn("key", F.coalesce("doc_id", hashed)).withColumn("digest", F.xxhash64("text"))
     rows = near_dedup.duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "text"))
@@ -74,6 +77,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of 2048 tokens."""
+    bound_arrow_batches(spark)
     return packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
 

@@ -35,7 +35,8 @@ def _byte_letters() -> dict[str, int]:
 def _kinds() -> np.ndarray:
     """Kind of every code point: white space, letter, digit or other."""
     kinds = np.full(0x110000, OTHER, dtype=np.uint8)
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    points = np.arange(0x110000, dtype="<u4")
+    everything = points[(points < 0xD800) | (points >= 0xE000)].tobytes().decode("utf-32-le")
     for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+")):
         for run in regex.finditer(pattern, everything):
             first = ord(run[0][0])

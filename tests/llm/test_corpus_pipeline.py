@@ -1,6 +1,7 @@
 """The pipeline's stages on small tables, and the whole run."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -41,6 +42,25 @@ def test_every_stage_keeps_the_tables_own_columns(spark, folder):
         assert stage(spark, docs.where("false"), folder).count() == 0
 
 
+def test_documents_reach_python_in_small_batches(spark, folder):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    long = spark.range(4000).selectExpr("id", "repeat('word ', 1000) AS text").coalesce(1)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["size"])
+
+    for stage in (corpus_pipeline.quality_rules, corpus_pipeline.repeated_lines, corpus_pipeline.near_duplicates, corpus_pipeline.best_fit_packing):
+        spark.conf.unset(name)
+        stage(spark, table(spark, []), folder)
+        assert max(r["size"] for r in long.mapInArrow(sizes, "size long").collect()) < 5_000_000
+
+    spark.conf.set(name, "1m")  # a session's own size stays
+    corpus_pipeline.best_fit_packing(spark, table(spark, []), folder)
+    assert spark.conf.get(name) == "1m"
+    spark.conf.unset(name)
+
+
 def test_one_document_of_each_group_stays(spark, folder):
     copy = prose(5) + " more"
     rows = [(1, prose(4)), (3, prose(5)), (5, copy), (5, prose(6)), (5, prose(6)), (6, prose(6)), (7, ""), (7, ""), (8, None), (9, None)]
